@@ -16,11 +16,12 @@ def _norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, Decimal):
-        return ("n", float(round(v, 6)))
+        return ("n", float(f"{float(v):.10g}"))
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("n", round(v, 6))
+        # doubles from different summation orders agree to about 12 digits
+        return ("n", float(f"{v:.10g}"))
     if isinstance(v, int):
         return ("n", float(v)) if abs(v) < 2**53 else ("i", v)
     if isinstance(v, dt.datetime):
