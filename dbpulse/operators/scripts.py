@@ -46,6 +46,23 @@ def index_column_lists(index_column_list: DataFrame) -> DataFrame:
     )
 
 
+def key_column_arrays(index_column_list: DataFrame) -> DataFrame:
+    """Key columns of each index as an ordered array of ``[a] ASC`` entries (empty arrays dropped)."""
+    is_key = ~F.col("is_included_column") & (F.col("key_ordinal") > 0)
+    entry = F.struct(
+        F.col("key_ordinal").alias("ord"),
+        F.concat(
+            quote_name(F.col("column_name")),
+            F.when(F.col("is_descending_key"), F.lit(" DESC")).otherwise(F.lit(" ASC")),
+        ).alias("text"),
+    )
+    return (
+        index_column_list.filter(is_key)
+        .groupBy(*INDEX)
+        .agg(F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["text"]).alias("key_list"))
+    )
+
+
 def options_text() -> Column:
     """The WITH option list of an index partition.
 

@@ -279,3 +279,29 @@ def index_definition_changes(snapshot: DataFrame) -> DataFrame:
     return lagged.filter(
         F.col("previous_captured_at").isNotNull() & ~F.col("old_statement").eqNullSafe(F.col("new_statement"))
     ).select(*index, "captured_at", "previous_captured_at", "old_statement", "new_statement")
+
+
+# Relative accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_read_quantiles(deltas: DataFrame) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of per-capture read deltas per server.
+
+    A mergeable quantile sketch per task, combined after the shuffle: the
+    rank error is at most ``n / QUANTILE_ACCURACY``, far inside 1 % of n.
+    """
+    q = F.percentile_approx("read_delta", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    return deltas.groupBy("server_id").agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("_q")).select(
+        "server_id", "n",
+        F.col("_q")[0].cast("bigint").alias("p50"),
+        F.col("_q")[1].cast("bigint").alias("p90"),
+        F.col("_q")[2].cast("bigint").alias("p99"),
+    )
+
+
+def approx_distinct_definitions(snapshot: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate count of distinct CREATE statements each server carried (HyperLogLog++)."""
+    return snapshot.groupBy("server_id").agg(
+        F.approx_count_distinct("create_statement", rsd).cast("bigint").alias("definitions")
+    )

@@ -10,9 +10,10 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from dbpulse.operators import reports, usage
+from dbpulse.operators import definitions, reports, usage
 from dbpulse.operators.history import fold_index_history
 from dbpulse.operators.snapshot import index_snapshot
+from dbpulse.session import work_folder
 from dbpulse.sources.captures import latest_capture, load_captures
 
 
@@ -79,3 +80,31 @@ def index_size_growth(
 
 def index_definition_changes(spark: SparkSession, source: str) -> DataFrame:
     return usage.index_definition_changes(_snapshot(spark, source))
+
+
+def approx_read_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    return usage.approx_read_quantiles(usage.index_usage_deltas(_snapshot(spark, source)))
+
+
+def approx_distinct_definitions(spark: SparkSession, source: str) -> DataFrame:
+    return usage.approx_distinct_definitions(_snapshot(spark, source))
+
+
+def duplicate_indexes(spark: SparkSession, source: str) -> DataFrame:
+    cat = load_captures(spark, source)
+    return definitions.duplicate_indexes(index_snapshot(cat), cat.index_column_list)
+
+
+def overlapping_indexes(spark: SparkSession, source: str) -> DataFrame:
+    cat = load_captures(spark, source)
+    return definitions.overlapping_indexes(index_snapshot(cat), cat.index_column_list)
+
+
+def export_index_scripts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write one script file per server and database under ``target``; return the scripted rows.
+
+    ``target`` defaults to a new folder under the session's checkpoint folder.
+    """
+    scripts = definitions.index_scripts_at_latest(_snapshot(spark, source))
+    definitions.write_script_files(scripts, target or work_folder(spark, "index-scripts"))
+    return scripts
