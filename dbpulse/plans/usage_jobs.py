@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from dbpulse.operators import definitions, reports, usage
+from dbpulse.operators import definitions, lineage, reports, usage
 from dbpulse.operators.history import fold_index_history
 from dbpulse.operators.snapshot import index_snapshot
 from dbpulse.session import work_folder
@@ -108,3 +108,7 @@ def export_index_scripts(spark: SparkSession, source: str, target: str | None =
     scripts = definitions.index_scripts_at_latest(_snapshot(spark, source))
     definitions.write_script_files(scripts, target or work_folder(spark, "index-scripts"))
     return scripts
+
+
+def index_lineage(spark: SparkSession, source: str) -> DataFrame:
+    return lineage.index_lineage(_snapshot(spark, source))

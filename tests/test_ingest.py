@@ -45,3 +45,35 @@ def test_schema_mismatch_rejected(spark, tmp_path):
     with pytest.raises(SchemaMismatch):
         check_schema(spark, path, "instance_polls")
     assert os.path.exists(path)
+
+
+def test_quarantine_hand_built(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    d = dt.datetime
+    # made-up polls: two copies, a conflicting pair for one key, and a null promised value
+    rows = [
+        ("s1", d(2026, 10, 1, 2), d(2026, 10, 1, 3), d(2026, 9, 1)),
+        ("s1", d(2026, 10, 1, 2), d(2026, 10, 1, 3), d(2026, 9, 1)),
+        ("s1", d(2026, 10, 2, 2), d(2026, 10, 2, 3), d(2026, 9, 1)),
+        ("s1", d(2026, 10, 2, 2), d(2026, 10, 2, 3), d(2026, 10, 2)),
+        ("s2", d(2026, 10, 1, 2), d(2026, 10, 1, 3), None),
+        ("s2", d(2026, 10, 3, 2), d(2026, 10, 3, 3), d(2026, 9, 5)),
+    ]
+    source = str(tmp_path / "exports")
+    spark.createDataFrame(rows, CAPTURE_TABLES["instance_polls"]).coalesce(1).write.parquet(
+        f"{source}/instance_polls.parquet"
+    )
+    landing = str(tmp_path / "landing")
+    (r,) = ingest_capture_exports(spark, source, landing, ("instance_polls",)).collect()
+    assert (r.rows_read, r.rows_kept, r.rows_repeated, r.rows_quarantined) == (6, 2, 1, 3)
+    quarantine = store.read_batches(
+        spark, f"{landing}/instance_polls/quarantine",
+        spark.read.parquet(f"{landing}/instance_polls/quarantine/batch=1").drop("capture_date").schema,
+    )
+    reasons = sorted(x.reason for x in quarantine.select("reason").collect())
+    assert reasons == ["conflicting rows for one key", "conflicting rows for one key", "null started_at"]
+    kept = store.read_batches(spark, f"{landing}/instance_polls/kept", CAPTURE_TABLES["instance_polls"])
+    assert sorted(kept.select(F.col("server_id")).toPandas()["server_id"]) == ["s1", "s2"]
