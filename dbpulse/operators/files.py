@@ -256,3 +256,19 @@ def file_path_mismatches(database_file_stats: DataFrame, master_file_paths: Data
     return stats.join(paths, FILE_AT, "inner").filter(F.col("reported_path") != F.col("local_path")).select(
         *FILE, "captured_at", "reported_path", "local_path"
     )
+
+
+def free_space_alerts(file_history: DataFrame, percent: float = 10) -> DataFrame:
+    """Captures where a file's percent free fell below ``percent``.
+
+    An alert fires when the value is below the threshold and the file's
+    previous capture was at or above it, null, or absent (its first capture).
+    """
+    w = _by_file()
+    threshold = F.lit(percent)
+    prev = F.lag("percent_free").over(w)
+    return (
+        file_history.withColumn("_prev", prev)
+        .filter((F.col("percent_free") < threshold) & (F.col("_prev").isNull() | (F.col("_prev") >= threshold)))
+        .select(*FILE, "captured_at", "database_name", "file_name", "percent_free", "auto_growth")
+    )

@@ -145,3 +145,10 @@ def catalog_orphans(cat: Captures) -> DataFrame:
     return reduce(DataFrame.unionByName, checks).filter(F.col("orphans") > 0).select(
         "check_name", *CAPTURE, F.col("orphans").cast("bigint")
     )
+
+
+def restart_events(instance_polls: DataFrame) -> DataFrame:
+    """One event per server epoch: the first capture showing it and the epoch before it."""
+    epochs = instance_polls.groupBy("server_id", "started_at").agg(F.min("captured_at").alias("first_captured_at"))
+    by_server = Window.partitionBy("server_id").orderBy("started_at")
+    return epochs.withColumn("previous_started_at", F.lag("started_at").over(by_server))
