@@ -305,3 +305,52 @@ def approx_distinct_definitions(snapshot: DataFrame, rsd: float = 0.01) -> DataF
     return snapshot.groupBy("server_id").agg(
         F.approx_count_distinct("create_statement", rsd).cast("bigint").alias("definitions")
     )
+
+
+# Usage profile thresholds: a read share at or above READ_HEAVY_SHARE is
+# read-heavy; reads on fewer than BURSTY_ACTIVE_SHARE of captures, or a
+# coefficient of variation of read deltas above BURSTY_VARIATION, is bursty.
+READ_HEAVY_SHARE = 0.5
+BURSTY_ACTIVE_SHARE = 0.25
+BURSTY_VARIATION = 3.0
+
+
+def index_usage_profiles(deltas: DataFrame) -> DataFrame:
+    """Usage profile of each index over its recorded captures: idle, bursty, read-heavy or write-heavy.
+
+    Idle: no read and no update in any capture. Bursty: reads come in few
+    captures or in a few large spikes. Otherwise read-heavy when reads are
+    at least half of reads plus updates, else write-heavy. All from one
+    aggregation per index over the per-capture deltas.
+    """
+    stats = deltas.groupBy(*INDEX_ID).agg(
+        F.count(F.lit(1)).cast("bigint").alias("captures"),
+        F.sum("read_delta").cast("bigint").alias("total_reads"),
+        F.sum("update_delta").cast("bigint").alias("total_updates"),
+        F.count(F.when(F.col("read_delta") > 0, 1)).cast("bigint").alias("read_captures"),
+        F.avg(F.col("read_delta").cast("double")).alias("_mean"),
+        F.stddev_pop(F.col("read_delta").cast("double")).alias("_sd"),
+    )
+    active = F.col("read_captures") / F.col("captures")
+    variation = F.when(F.col("_mean") > 0, F.col("_sd") / F.col("_mean"))
+    total = F.col("total_reads") + F.col("total_updates")
+    share = F.when(total > 0, F.col("total_reads") / total)
+    profile = (
+        F.when(total == 0, "idle")
+        .when(
+            (F.col("total_reads") > 0)
+            & ((active < BURSTY_ACTIVE_SHARE) | (variation > BURSTY_VARIATION)),
+            "bursty",
+        )
+        .when(share >= READ_HEAVY_SHARE, "read_heavy")
+        .otherwise("write_heavy")
+    )
+    return stats.select(
+        *INDEX_ID, "captures", "total_reads", "total_updates", "read_captures",
+        share.alias("read_share"), variation.alias("read_variation"), profile.alias("profile"),
+    )
+
+
+def usage_profile_summary(profiles: DataFrame) -> DataFrame:
+    """Indexes per server and profile, for a fleet-wide view."""
+    return profiles.groupBy("server_id", "profile").agg(F.count(F.lit(1)).cast("bigint").alias("indexes"))

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbpulse.operators import files
+from dbpulse.operators import files, forecast
 from dbpulse.plans import store
 from dbpulse.schemas import FILE_HISTORY_COLUMNS, FILE_HISTORY_SCHEMA
 from dbpulse.session import work_folder
@@ -138,3 +138,8 @@ def database_capacity_forecast(
 def file_path_mismatches(spark: SparkSession, source: str) -> DataFrame:
     cat = load_captures(spark, source)
     return files.file_path_mismatches(cat.database_file_stats, cat.master_file_paths)
+
+
+def file_growth_learned_forecast(spark: SparkSession, source: str, horizon_days: int = 28) -> DataFrame:
+    """Daily used-space forecast per file, trend plus weekday pattern, four weeks ahead."""
+    return forecast.file_growth_learned_forecast(file_history_of(load_captures(spark, source)), horizon_days)

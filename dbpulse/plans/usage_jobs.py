@@ -112,3 +112,8 @@ def export_index_scripts(spark: SparkSession, source: str, target: str | None =
 
 def index_lineage(spark: SparkSession, source: str) -> DataFrame:
     return lineage.index_lineage(_snapshot(spark, source))
+
+
+def index_usage_clusters(spark: SparkSession, source: str) -> DataFrame:
+    """Usage profile of every index over its recorded life."""
+    return usage.index_usage_profiles(usage.index_usage_deltas(_snapshot(spark, source)))
