@@ -24,25 +24,25 @@ COLUMNSTORE_TYPES = ("CLUSTERED COLUMNSTORE", "NONCLUSTERED COLUMNSTORE")
 UNSCRIPTED_TYPES = ("HEAP", "XML", "SPATIAL")
 
 
-def _joined_list(entries: Column) -> Column:
-    """Join the ``text`` of sorted (order, text) structs with ', '; null when empty."""
-    ordered = F.array_sort(entries)
-    return F.when(F.size(ordered) > 0, F.array_join(F.transform(ordered, lambda e: e["text"]), ", "))
+# Column list texts as ordered string aggregations (SQL ``listagg ... WITHIN GROUP``):
+# keys in key order with their direction, included columns in column order.
+# A name is quoted as [name] with each ] doubled. An empty list is null.
+_QUOTED = "concat('[', replace(column_name, ']', ']]'), ']')"
+KEY_COLUMNS_SQL = (
+    f"listagg(CASE WHEN NOT is_included_column AND key_ordinal > 0 THEN concat({_QUOTED}, "
+    "CASE WHEN is_descending_key THEN ' DESC' ELSE ' ASC' END) END, ', ') WITHIN GROUP (ORDER BY key_ordinal)"
+)
+INCLUDED_COLUMNS_SQL = (
+    f"listagg(CASE WHEN is_included_column THEN {_QUOTED} END, ', ') WITHIN GROUP (ORDER BY index_column_id)"
+)
 
 
 def index_column_lists(index_column_list: DataFrame) -> DataFrame:
     """Key column list (``[a] ASC, [b] DESC``, by key ordinal) and included list
     (``[c], [d]``, by index column id) of each index; empty lists are null."""
-    name = quote_name(F.col("column_name"))
-    is_key = ~F.col("is_included_column") & (F.col("key_ordinal") > 0)
-    key_entry = F.struct(
-        F.col("key_ordinal").alias("ord"),
-        F.concat(name, F.when(F.col("is_descending_key"), F.lit(" DESC")).otherwise(F.lit(" ASC"))).alias("text"),
-    )
-    inc_entry = F.struct(F.col("index_column_id").alias("ord"), name.alias("text"))
     return index_column_list.groupBy(*INDEX).agg(
-        _joined_list(F.collect_list(F.when(is_key, key_entry))).alias("key_columns"),
-        _joined_list(F.collect_list(F.when(F.col("is_included_column"), inc_entry))).alias("included_columns"),
+        F.expr(KEY_COLUMNS_SQL).alias("key_columns"),
+        F.expr(INCLUDED_COLUMNS_SQL).alias("included_columns"),
     )
 
 

@@ -23,6 +23,15 @@ from dbpulse.schemas import CAPTURE_TABLES, KEYS
 
 Bound = "dt.datetime | Column | None"
 
+# Catalog tables whose rows belong to one table of one database at one capture.
+# They are shuffled once, on this grain, when copies collapse; the per-index
+# aggregations and joins that follow group on supersets of it and reuse that
+# partitioning instead of shuffling again.
+TABLE_GRAIN = ("server_id", "captured_at", "database_id", "object_id")
+TABLE_GRAIN_TABLES = (
+    "object_list", "index_list", "index_column_list", "partition_list", "partition_pages", "index_usage_counters",
+)
+
 
 def table_path(path: str, table: str, fmt: str = "parquet") -> str:
     ext = {"parquet": "parquet", "csv": "csv", "json": "json"}[fmt]
@@ -73,8 +82,20 @@ def bounded(df: DataFrame, since: Bound = None, until: Bound = None, landed_by:
 
 
 def dedupe(df: DataFrame, table: str) -> DataFrame:
-    """One row per row key of ``table`` (copies of a re-sent poll collapse)."""
-    return df.dropDuplicates(list(KEYS[table]))
+    """One row per row key of ``table`` (copies of a re-sent poll collapse).
+
+    Should two rows of one key ever differ, the later landing wins. The
+    aggregation is hash-based with a map-side partial stage, so copies
+    collapse before the shuffle.
+    """
+    keys = list(KEYS[table])
+    others = [c for c in df.columns if c not in keys]
+    if table in TABLE_GRAIN_TABLES:
+        df = df.repartition(*TABLE_GRAIN)
+    latest = F.max_by(F.struct(*others), F.col("landed_at")).alias("_row")
+    return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(
+        *df.columns
+    )
 
 
 @dataclass
