@@ -99,6 +99,10 @@ def append_batch(df: DataFrame, root: str, partition_by: list[str] | None = None
     """Write ``df`` as a new committed batch folder of an append-only table."""
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/batch={next_number(spark, root, 'batch')}"
+    if partition_by:
+        # Rows of one partition value go to few tasks (few files per folder);
+        # adaptive execution splits a value that is too big for one task.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

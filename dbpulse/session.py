@@ -16,11 +16,14 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: ANSI arithmetic (overflow raises instead of
 # wrapping), adaptive execution for runtime join and partition choices, and
-# skew splitting for the hot consolidation server.
+# skew splitting for the hot consolidation server. Script rendering and
+# hashing make some small shuffles CPU-heavy, so coalescing may not merge
+# them below 16 KB per partition (large shuffles are unaffected).
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16384",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
