@@ -194,3 +194,13 @@ JOIN mp m ON m.server_id = f.server_id AND m.captured_at = f.captured_at AND m.d
   AND m.file_id = f.file_id
 WHERE f.physical_name <> m.physical_name
 """
+
+LOW_FREE_SPACE_ALERTS_SQL = f"""
+WITH {FILE_CTES},
+l AS (
+  SELECT *, lag(percent_free) OVER (PARTITION BY server_id, database_id, file_id ORDER BY captured_at) AS prev
+  FROM fh
+)
+SELECT server_id, database_id, file_id, captured_at, database_name, file_name, percent_free, auto_growth
+FROM l WHERE percent_free < 10 AND (prev IS NULL OR prev >= 10)
+"""

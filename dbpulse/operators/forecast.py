@@ -11,9 +11,11 @@ shuffle spreads files over all executors.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,6 +97,9 @@ def file_growth_learned_forecast(file_history: DataFrame, horizon_days: int = 28
             F.col("p.current_size_mb").cast("double").alias("size"),
         )
     )
+    # Ship this module's fitting code with the function, so executors need
+    # no installed copy of the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     counted = points.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*FILE)))
     return (
         counted.filter(F.col("_n") >= min_points)

@@ -158,3 +158,8 @@ SELECT server_id, database_id, object_id, index_id, captured_at, prev_captured_a
        started_at, CAST({_LOWER} AS INTEGER) AS counters_reset
 FROM l WHERE prev_started_at = started_at AND ({_LOWER}) > 0
 """
+
+RESTART_EVENTS_SQL = """
+WITH e AS (SELECT server_id, started_at, min(captured_at) AS first_captured_at FROM instance_polls GROUP BY 1, 2)
+SELECT *, lag(started_at) OVER (PARTITION BY server_id ORDER BY started_at) AS previous_started_at FROM e
+"""

@@ -246,3 +246,23 @@ INDEX_IDENTITY_SQL = (
 INDEX_HISTORY_SQL = "WITH " + history_ctes() + " SELECT * FROM hist"
 
 INDEX_HISTORY_ONE_DATABASE_SQL = "WITH " + history_ctes(database_filter="database_name = 'Sales'") + " SELECT * FROM hist"
+
+
+CAPTURE_TABLE_NAMES = (
+    "instance_polls", "database_list", "restore_events", "object_list", "filegroup_list", "index_list",
+    "index_column_list", "partition_list", "partition_pages", "index_usage_counters",
+)
+
+
+def history_as_of_sql(days_before_latest: int = 14) -> str:
+    """History known at a moment ``days_before_latest`` days before the latest instance poll:
+    only rows captured and landed by then."""
+    body = history_ctes()
+    known = "captured_at <= (SELECT t FROM cut) AND landed_at <= (SELECT t FROM cut)"
+    for table in CAPTURE_TABLE_NAMES:
+        body = body.replace(f"FROM {table})", f"FROM {table} WHERE {known})")
+    cut = f"cut AS (SELECT max(captured_at) - INTERVAL {days_before_latest} DAY AS t FROM instance_polls)"
+    return f"WITH {cut}, {body} SELECT * FROM hist"
+
+
+INDEX_HISTORY_AS_OF_SQL = history_as_of_sql()

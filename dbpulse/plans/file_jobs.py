@@ -143,3 +143,8 @@ def file_path_mismatches(spark: SparkSession, source: str) -> DataFrame:
 def file_growth_learned_forecast(spark: SparkSession, source: str, horizon_days: int = 28) -> DataFrame:
     """Daily used-space forecast per file, trend plus weekday pattern, four weeks ahead."""
     return forecast.file_growth_learned_forecast(file_history_of(load_captures(spark, source)), horizon_days)
+
+
+def free_space_alerts(spark: SparkSession, source: str, percent: float = 10) -> DataFrame:
+    """Each capture where a file's percent free fell below ``percent``."""
+    return files.free_space_alerts(file_history_of(load_captures(spark, source)), percent)

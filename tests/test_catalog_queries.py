@@ -42,3 +42,11 @@ def test_odd_rows_match_sql(spark, job, sql):
 
     folder = data_dir("odd")
     assert_same_rows(job(spark, folder), duck_over(folder), sql)
+
+
+def test_restart_events_match_sql(spark, sf_small, duck_small):
+    from dbpulse.operators.monitoring import restart_events
+    from dbpulse.sources.captures import load_captures
+
+    got = restart_events(load_captures(spark, sf_small).instance_polls)
+    assert assert_same_rows(got, duck_small, monitoring_sql.RESTART_EVENTS_SQL) > 0

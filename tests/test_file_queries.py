@@ -25,6 +25,7 @@ CASES = [
     (file_jobs.autogrowth_setting_changes, files_sql.AUTOGROWTH_SETTING_CHANGES_SQL),
     (file_jobs.autogrowth_events, files_sql.AUTOGROWTH_EVENTS_SQL),
     (file_jobs.file_path_mismatches, files_sql.FILE_PATH_MISMATCHES_SQL),
+    (file_jobs.free_space_alerts, files_sql.LOW_FREE_SPACE_ALERTS_SQL),
 ]
 
 
