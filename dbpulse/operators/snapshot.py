@@ -30,7 +30,7 @@ from dbpulse.operators.measures import (
     index_row_counts,
     index_sizes,
 )
-from dbpulse.operators.scope import filter_index_types, select_databases
+from dbpulse.operators.scope import filter_index_types, filter_index_types_by_policy, select_databases
 from dbpulse.operators.scripts import attach_script_inputs, create_statement, drop_statement
 from dbpulse.schemas import INDEX_SNAPSHOT_COLUMNS, LAST_USE_TIMES, USAGE_COUNTERS
 from dbpulse.sources.captures import Captures
@@ -57,8 +57,13 @@ def index_snapshot(
     selector: str | None = "ALL",
     only: Iterable[str] | None = None,
     exclude: Iterable[str] | None = None,
+    policy: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per index partition per capture (see module docstring)."""
+    """One row per index partition per capture (see module docstring).
+
+    ``policy`` optionally narrows the types per database: rows of
+    (database_name, selector), applied on top of ``selector``.
+    """
     indexes = filter_index_types(cat.index_list, selector).select(*INDEX, *_INDEX_FIELDS)
     objects = cat.object_list.filter(F.col("is_user_table")).select(
         *CAPTURE, "database_id", "object_id", "schema_name", "table_name", "is_user_table", "is_ms_shipped"
@@ -70,6 +75,8 @@ def index_snapshot(
         .join(polls, CAPTURE, "inner")
         .join(objects, [*CAPTURE, "database_id", "object_id"], "inner")
     )
+    if policy is not None:
+        base = filter_index_types_by_policy(base, policy)
     with_counts = base.join(index_row_counts(cat.partition_list), INDEX, "left")
     usage = cat.index_usage_counters.select(*INDEX, *USAGE_COUNTERS, *LAST_USE_TIMES)
     with_usage = attach_usage(with_counts, usage)
