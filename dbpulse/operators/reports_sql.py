@@ -223,8 +223,8 @@ life AS (
     max(greatest(coalesce(last_user_seek, last_user_scan, last_user_lookup),
                  coalesce(last_user_scan, last_user_seek, last_user_lookup),
                  coalesce(last_user_lookup, last_user_seek, last_user_scan))) AS last_read_at,
-    arg_max(database_name, captured_at) AS database_name, arg_max(schema_name, captured_at) AS schema_name,
-    arg_max(table_name, captured_at) AS table_name, arg_max(index_name, captured_at) AS index_name,
+    arg_max_null(database_name, captured_at) AS database_name, arg_max_null(schema_name, captured_at) AS schema_name,
+    arg_max_null(table_name, captured_at) AS table_name, arg_max_null(index_name, captured_at) AS index_name,
     max(captured_at) AS latest
   FROM snap GROUP BY 1, 2, 3, 4
 )
@@ -241,7 +241,7 @@ WITH {BASE},
 pc AS (SELECT DISTINCT ON (server_id, database_id, object_id, index_id, captured_at) * FROM snap),
 ep AS (
   SELECT server_id, database_id, object_id, index_id, started_at,
-    arg_max(user_seeks + user_scans + user_lookups, captured_at) AS epoch_reads
+    arg_max_null(user_seeks + user_scans + user_lookups, captured_at) AS epoch_reads
   FROM pc GROUP BY 1, 2, 3, 4, 5
 ),
 names AS (
@@ -275,8 +275,8 @@ c AS (
 e AS (
   SELECT server_id, database_id, object_id, index_id,
     min(captured_at) AS first_captured_at, max(captured_at) AS last_captured_at,
-    arg_min(size_mb, captured_at) AS first_size_mb, arg_max(size_mb, captured_at) AS last_size_mb,
-    arg_min(rows, captured_at) AS first_rows, arg_max(rows, captured_at) AS last_rows
+    arg_min_null(size_mb, captured_at) AS first_size_mb, arg_max_null(size_mb, captured_at) AS last_size_mb,
+    arg_min_null(rows, captured_at) AS first_rows, arg_max_null(rows, captured_at) AS last_rows
   FROM c GROUP BY 1, 2, 3, 4
 )
 SELECT server_id, database_id, object_id, index_id, first_captured_at, last_captured_at, first_size_mb,
