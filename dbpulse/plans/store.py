@@ -53,8 +53,13 @@ def _numbered(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, st
     return sorted(out)
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(number, path) of the committed versions of a versioned table, oldest first."""
+    return [(n, p) for n, p, ok in _numbered(spark, root, "v") if ok]
+
+
 def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    committed = [(n, p) for n, p, ok in _numbered(spark, root, "v") if ok]
+    committed = committed_versions(spark, root)
     return committed[-1] if committed else None
 
 

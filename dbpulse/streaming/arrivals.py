@@ -79,7 +79,10 @@ def run_stream(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 DATE_PARTITION = "capture_date"

@@ -104,15 +104,33 @@ def _snapshot_touched(wh: StreamWarehouse, polls: DataFrame, batch_id: int) -> t
     return new_rows.select(*LOG_SCHEMA.fieldNames()), log
 
 
-def _refresh_history(wh: StreamWarehouse, new_rows: DataFrame, log: DataFrame) -> None:
-    """Fold again the epochs the batch touched; other epochs keep their rows."""
-    epochs = new_rows.select(*EPOCH).distinct()
-    current = latest_per_poll(semi_null_safe(log, epochs, EPOCH), POLL)
-    fresh = history.fold_index_history(current)
-    wh.replace_part("index_history", epochs, EPOCH, fresh.select(*INDEX_HISTORY_COLUMNS))
-
-
-def _refresh_deltas(wh: StreamWarehouse, new_rows: DataFrame, log: DataFrame) -> None:
+def _refresh_history(wh: StreamWarehouse, new_rows: DataFrame, log: DataFrame, batch_id: int) -> None:
+    """Write history version ``batch_id + 1``.
+
+    Polls seen for the first time are folded and combined with the previous
+    version (an associative merge, so cost follows the new rows, not the
+    epoch's length). An epoch with a poll that was recomputed, because a
+    late table of it arrived, is folded again from the log. A replayed batch
+    whose version already exists writes nothing, so no capture counts twice.
+    """
+    root = wh.path("index_history")
+    target = f"{root}/v={batch_id + 1}"
+    if store.exists(wh.spark, f"{target}/_SUCCESS"):
+        return
+    committed = [(n, p) for n, p in store.committed_versions(wh.spark, root) if n <= batch_id]
+    previous = wh.spark.read.parquet(committed[-1][1]) if committed else None
+    seen_before = log.filter(F.col(BATCH) < batch_id).select(*POLL).distinct()
+    recomputed = semi_null_safe(new_rows, seen_before, POLL)
+    refold_epochs = recomputed.select(*EPOCH).distinct()
+    first_seen = anti_null_safe(anti_null_safe(new_rows, seen_before, POLL), refold_epochs, EPOCH)
+    refolded = history.fold_index_history(latest_per_poll(semi_null_safe(log, refold_epochs, EPOCH), POLL))
+    kept = None if previous is None else anti_null_safe(previous, refold_epochs, EPOCH)
+    merged = history.merge_index_history(kept, first_seen)
+    out = merged.select(*INDEX_HISTORY_COLUMNS).unionByName(refolded.select(*INDEX_HISTORY_COLUMNS))
+    out.sortWithinPartitions("server_id", "started_at").write.mode("overwrite").parquet(target)
+
+
+def _refresh_deltas(wh: StreamWarehouse, new_rows: DataFrame, log: DataFrame, batch_id: int) -> None:
     """Recompute the deltas of indexes the batch touched (a late capture changes its successor)."""
     indexes = new_rows.select(*INDEX_ID).distinct()
     current = latest_per_poll(semi_null_safe(log, indexes, INDEX_ID), POLL)
@@ -128,7 +146,7 @@ def _index_stream(spark: SparkSession, arrivals: str, warehouse: str | None, nam
         land_batch(batch, INDEX_TABLES, wh.raw, batch_id)
         polls = _polls_of(batch)
         new_rows, log = _snapshot_touched(wh, polls, batch_id)
-        refresh(wh, new_rows, log)
+        refresh(wh, new_rows, log, batch_id)
         polls.unpersist()
         batch.unpersist()
 

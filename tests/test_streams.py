@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,3 +85,18 @@ def test_validation_stream_equals_batch(spark, source, tmp_path):
     got = jobs.stream_capture_validation(spark, arrivals, str(tmp_path / "wh"))
     want = ingest_capture_exports(spark, source, str(tmp_path / "landing"))
     assert spark_rows(got) == spark_rows(want, got.columns)
+
+
+def test_index_history_stream_replay_changes_nothing(spark, source, tmp_path):
+
+    arrivals, wh = str(tmp_path / "arrivals"), str(tmp_path / "wh")
+    stage(spark, source, arrivals, INDEX_TABLES, 2)
+    first = spark_rows(jobs.stream_index_history(spark, arrivals, wh))
+    # forget the last committed batch, as after a crash before the checkpoint commit
+    commits = sorted(int(n) for n in os.listdir(f"{wh}/checkpoint/commits") if n.isdigit())
+    os.remove(f"{wh}/checkpoint/commits/{commits[-1]}")
+    crc = f"{wh}/checkpoint/commits/.{commits[-1]}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+    again = jobs.stream_index_history(spark, arrivals, wh)
+    assert spark_rows(again) == first
