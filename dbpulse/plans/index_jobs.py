@@ -2,8 +2,9 @@
 
 ``collect_index_metrics`` is the scheduled collection: it writes new snapshot
 rows to an append-only log partitioned by capture date and a new complete
-history version, never overwriting the version it read. Reports compute
-history in the same plan from the captures they are given.
+history version, never overwriting the version it read. Reports read the
+stored history when given its warehouse, and otherwise compute history in
+the same plan from the captures they are given.
 
 Every job reads whole tables; bounds such as ``as_of`` default to the latest
 capture in the data, never to the clock.
@@ -122,31 +123,48 @@ def identity(spark: SparkSession, source: str) -> DataFrame:
     return index_identity(index_snapshot(load_captures(spark, source)))
 
 
-def index_totals(spark: SparkSession, source: str) -> DataFrame:
-    return reports.index_totals(history_of(load_captures(spark, source)))
+def _history(spark: SparkSession, cat: Captures, warehouse: str | None) -> DataFrame:
+    """The stored history of ``warehouse`` when given and written, else history built from ``cat``."""
+    if warehouse is not None:
+        stored = IndexWarehouse(spark, warehouse).history()
+        if stored is not None:
+            return stored.select(*INDEX_HISTORY_COLUMNS)
+    return history_of(cat)
 
 
-def current_index_usage(spark: SparkSession, source: str) -> DataFrame:
+def index_totals(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    return reports.index_totals(_history(spark, load_captures(spark, source), warehouse))
+
+
+def current_index_usage(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     cat = load_captures(spark, source)
-    return reports.current_index_usage(history_of(cat), cat.instance_polls)
+    return reports.current_index_usage(_history(spark, cat, warehouse), cat.instance_polls)
 
 
-def current_index_details(spark: SparkSession, source: str) -> DataFrame:
+def current_index_details(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     cat = load_captures(spark, source)
-    return reports.current_index_details(history_of(cat), cat.instance_polls)
+    return reports.current_index_details(_history(spark, cat, warehouse), cat.instance_polls)
 
 
-def rarely_used_indexes(spark: SparkSession, source: str, ratio: float = 0.25) -> DataFrame:
+def rarely_used_indexes(
+    spark: SparkSession, source: str, ratio: float = 0.25, warehouse: str | None = None
+) -> DataFrame:
     cat = load_captures(spark, source)
-    return reports.rarely_used_indexes(history_of(cat), cat.instance_polls, ratio)
+    return reports.rarely_used_indexes(_history(spark, cat, warehouse), cat.instance_polls, ratio)
 
 
-def index_scripts(spark: SparkSession, source: str, as_of: dt.datetime | Column | None = None, days: int = 5) -> DataFrame:
+def index_scripts(
+    spark: SparkSession,
+    source: str,
+    as_of: dt.datetime | Column | None = None,
+    days: int = 5,
+    warehouse: str | None = None,
+) -> DataFrame:
     cat = load_captures(spark, source)
     moment = as_of if as_of is not None else latest_capture(cat)
-    return reports.index_scripts(history_of(cat), cat.instance_polls, moment, days)
+    return reports.index_scripts(_history(spark, cat, warehouse), cat.instance_polls, moment, days)
 
 
-def unused_indexes(spark: SparkSession, source: str, min_checks: int = 7) -> DataFrame:
+def unused_indexes(spark: SparkSession, source: str, min_checks: int = 7, warehouse: str | None = None) -> DataFrame:
     cat = load_captures(spark, source)
-    return reports.unused_indexes(history_of(cat), cat.instance_polls, min_checks)
+    return reports.unused_indexes(_history(spark, cat, warehouse), cat.instance_polls, min_checks)

@@ -46,3 +46,13 @@ def test_file_collection_rerun_adds_nothing(spark, sf_small, duck_small, tmp_pat
     file_jobs.collect_file_metrics(spark, sf_small, wh)
     again = file_jobs.collect_file_metrics(spark, sf_small, wh)
     assert_same_rows(again, duck_small, files_sql.FILE_HISTORY_SQL)
+
+
+def test_reports_read_stored_history(spark, sf_small, duck_small, tmp_path):
+    from dbpulse.operators import reports_sql
+
+    wh = str(tmp_path / "wh")
+    index_jobs.collect_index_metrics(spark, sf_small, wh)
+    got = index_jobs.rarely_used_indexes(spark, sf_small, warehouse=wh)
+    assert "FileScan parquet" in got._jdf.queryExecution().executedPlan().toString()
+    assert assert_same_rows(got, duck_small, reports_sql.RARELY_USED_INDEXES_SQL) > 0
