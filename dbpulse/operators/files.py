@@ -53,7 +53,7 @@ def file_snapshot(
     The location comes from the server's own file list, because a readable
     replica's database reports the primary's path.
     """
-    selected = select_databases(cat.database_list, "file", only, exclude)
+    selected = select_databases(cat.raw("database_list"), "file", only, exclude)
     paths = cat.master_file_paths.select(*FILE_AT, F.col("physical_name").alias("file_location"))
     space = file_space_columns(F.col("size_pages"), F.col("used_pages"))
     return (
@@ -129,25 +129,42 @@ def low_free_space_files(file_history: DataFrame, percent: float = 10) -> DataFr
     )
 
 
-def _days_before(as_of: Column, ts: Column) -> Column:
-    """Fractional days from ``as_of`` back to ``ts`` (negative in the past)."""
-    micros = F.unix_micros(ts.cast("timestamp")) - F.unix_micros(as_of.cast("timestamp"))
-    return micros.cast("double") / F.lit(86_400_000_000.0)
+def _micros_since(as_of: Column, ts: Column) -> Column:
+    """Microseconds from ``as_of`` to ``ts`` (negative in the past), as an exact integer."""
+    return F.unix_micros(ts.cast("timestamp")) - F.unix_micros(as_of.cast("timestamp"))
+
+
+MICROS_PER_DAY = 86_400_000_000
 
 
 def _least_squares(points: DataFrame, keys: list[str], x: str, y: str, latest_free: str) -> DataFrame:
-    """Slope of y over x per key with the free space at the latest point and days to full."""
+    """Least-squares slope of ``y`` (MB, two decimals) per day of ``x`` (microseconds), per key.
+
+    The centred sums n*Sxy - Sx*Sy and n*Sxx - Sx*Sx are exact integers
+    (``decimal(38,0)``, y in hundredths of MB), so the sign of the slope is
+    exact: a flat series has slope 0, never a rounding residue. Only the
+    final ratio is a double. Also returns the free space at the latest point
+    and the days until it is used up.
+    """
+    dec = "decimal(38,0)"
+    xi = F.col(x).cast(dec)
+    yi = (F.col(y) * 100).cast(dec)
     agg = points.groupBy(*keys).agg(
-        F.count("*").cast("bigint").alias("points"),
-        F.regr_slope(F.col(y), F.col(x)).alias("_slope"),
+        F.count(F.lit(1)).cast("bigint").alias("points"),
+        F.sum(xi).alias("_sx"),
+        F.sum(yi).alias("_sy"),
+        F.sum(xi * xi).alias("_sxx"),
+        F.sum(xi * yi).alias("_sxy"),
         F.max_by(F.col(latest_free), F.col(x)).alias("latest_free_mb"),
-        F.min(x).alias("_xmin"),
-        F.max(x).alias("_xmax"),
     )
-    slope = F.when((F.col("points") >= 2) & (F.col("_xmax") > F.col("_xmin")), F.col("_slope"))
+    n = F.col("points").cast(dec)
+    sxx = (n * F.col("_sxx") - F.col("_sx") * F.col("_sx")).cast(dec)
+    sxy = (n * F.col("_sxy") - F.col("_sx") * F.col("_sy")).cast(dec)
+    fitted = (F.col("points") >= 2) & (sxx > 0)
+    slope = F.when(fitted, sxy.cast("double") / sxx.cast("double") * F.lit(MICROS_PER_DAY / 100.0))
     return agg.select(
         *keys, "points", slope.alias("slope_mb_per_day"), "latest_free_mb",
-        F.when(slope > 0, F.col("latest_free_mb").cast("double") / slope).alias("days_to_full"),
+        F.when(fitted & (sxy > 0), F.col("latest_free_mb").cast("double") / slope).alias("days_to_full"),
     )
 
 
@@ -157,10 +174,7 @@ def file_capacity_forecast(file_history: DataFrame, as_of: dt.datetime | Column,
     start = end - F.make_dt_interval(F.lit(days))
     points = file_history.filter(
         (F.col("captured_at") > start) & (F.col("captured_at") <= end) & F.col("space_used_mb").isNotNull()
-    ).select(
-        *FILE, _days_before(end, F.col("captured_at")).alias("x"),
-        F.col("space_used_mb").cast("double").alias("y"), "free_space_mb",
-    )
+    ).select(*FILE, _micros_since(end, F.col("captured_at")).alias("x"), F.col("space_used_mb").alias("y"), "free_space_mb")
     return _least_squares(points, FILE, "x", "y", "free_space_mb")
 
 
@@ -239,8 +253,8 @@ def database_capacity_forecast(file_history: DataFrame, as_of: dt.datetime | Col
         (F.col("captured_at") > start) & (F.col("captured_at") <= end) & (F.col("files_without_used") == 0)
     )
     points = per_capture.select(
-        "server_id", "database_id", _days_before(end, F.col("captured_at")).alias("x"),
-        F.col("data_used_mb").cast("double").alias("y"),
+        "server_id", "database_id", _micros_since(end, F.col("captured_at")).alias("x"),
+        F.col("data_used_mb").alias("y"),
         (F.col("data_size_mb") - F.col("data_used_mb")).cast("decimal(18,2)").alias("free_mb"),
     )
     return _least_squares(points, ["server_id", "database_id"], "x", "y", "free_mb")

@@ -23,7 +23,8 @@ def select_databases(
     Online (state 0) and not a snapshot (no source database); for index
     collection also not a system database (id above 4). Name lists compare
     exactly and an exclusion wins. One row per (server_id, captured_at,
-    database_id).
+    database_id); given the raw export, the filters reach the Parquet scan
+    and re-sent copies collapse afterwards.
     """
     if purpose not in ("index", "file"):
         raise ValueError("purpose must be 'index' or 'file'")
@@ -34,10 +35,9 @@ def select_databases(
         cond = cond & F.col("database_name").isin(list(only))
     if exclude:
         cond = cond & ~F.col("database_name").isin(list(exclude))
-    return (
-        database_list.filter(cond)
-        .select("server_id", "captured_at", "database_id", "database_name")
-        .dropDuplicates(["server_id", "captured_at", "database_id"])
+    keys = ["server_id", "captured_at", "database_id"]
+    return database_list.filter(cond).groupBy(*keys).agg(
+        F.max_by("database_name", "landed_at").alias("database_name")
     )
 
 

@@ -33,7 +33,7 @@ from dbpulse.operators.measures import (
 from dbpulse.operators.scope import filter_index_types, filter_index_types_by_policy, select_databases
 from dbpulse.operators.scripts import attach_script_inputs, create_statement, drop_statement
 from dbpulse.schemas import INDEX_SNAPSHOT_COLUMNS, LAST_USE_TIMES, USAGE_COUNTERS
-from dbpulse.sources.captures import Captures
+from dbpulse.sources.captures import Captures, dedupe
 
 _INDEX_FIELDS = (
     "index_name", "index_type", "data_space_id", "fill_factor", "filter_definition",
@@ -45,7 +45,9 @@ _INDEX_FIELDS = (
 
 def scoped_databases(cat: Captures, only: Iterable[str] | None = None, exclude: Iterable[str] | None = None) -> DataFrame:
     """Databases selected for index collection, with their generation at each capture."""
-    selected = select_databases(cat.database_list, "index", only, exclude)
+    # Filters run on the raw scan (pushed into Parquet); copies are identical,
+    # so filtering before de-duplication keeps the same rows.
+    selected = select_databases(cat.raw("database_list"), "index", only, exclude)
     generations = database_generations(cat.database_list, cat.restore_events).select(
         *CAPTURE, "database_id", "generation_at"
     )
@@ -64,7 +66,7 @@ def index_snapshot(
     ``policy`` optionally narrows the types per database: rows of
     (database_name, selector), applied on top of ``selector``.
     """
-    indexes = filter_index_types(cat.index_list, selector).select(*INDEX, *_INDEX_FIELDS)
+    indexes = dedupe(filter_index_types(cat.raw("index_list"), selector), "index_list").select(*INDEX, *_INDEX_FIELDS)
     objects = cat.object_list.filter(F.col("is_user_table")).select(
         *CAPTURE, "database_id", "object_id", "schema_name", "table_name", "is_user_table", "is_ms_shipped"
     )

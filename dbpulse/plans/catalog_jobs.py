@@ -23,7 +23,7 @@ def select_databases(
     only: Iterable[str] | None = None,
     exclude: Iterable[str] | None = None,
 ) -> DataFrame:
-    return scope.select_databases(load_captures(spark, source).database_list, purpose, only, exclude)
+    return scope.select_databases(load_captures(spark, source).raw("database_list"), purpose, only, exclude)
 
 
 def index_row_counts(spark: SparkSession, source: str) -> DataFrame:

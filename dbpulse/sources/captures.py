@@ -84,18 +84,16 @@ def bounded(df: DataFrame, since: Bound = None, until: Bound = None, landed_by:
 def dedupe(df: DataFrame, table: str) -> DataFrame:
     """One row per row key of ``table`` (copies of a re-sent poll collapse).
 
-    Should two rows of one key ever differ, the later landing wins. The
-    aggregation is hash-based with a map-side partial stage, so copies
-    collapse before the shuffle.
+    Should two rows of one key ever differ, the later landing wins. Each
+    column is its own ``max_by`` aggregate, so columns a query never uses
+    drop out of the plan and out of the Parquet scan.
     """
     keys = list(KEYS[table])
     others = [c for c in df.columns if c not in keys]
     if table in TABLE_GRAIN_TABLES:
         df = df.repartition(*TABLE_GRAIN)
-    latest = F.max_by(F.struct(*others), F.col("landed_at")).alias("_row")
-    return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(
-        *df.columns
-    )
+    latest = [F.max_by(c, "landed_at").alias(c) for c in others if c != "landed_at"]
+    return df.groupBy(*keys).agg(F.max("landed_at").alias("landed_at"), *latest).select(*df.columns)
 
 
 @dataclass

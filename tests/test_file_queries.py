@@ -69,3 +69,29 @@ def test_autogrowth_changes_hand_built(spark):
         (1, 4, "By 10% - Unrestricted", "By 64 MB - Unrestricted"),
         (1, 5, "By 64 MB - Unrestricted", None),
     }
+
+
+def test_forecast_flat_and_linear_series(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from dbpulse.operators import files
+    from dbpulse.schemas import FILE_HISTORY_SCHEMA
+
+    def rows(file_id, used):
+        return [
+            ("srv", 5, "db", file_id, "f", "ROWS", "/d/f", "ONLINE", False, Decimal("500.00"), Decimal(str(u)),
+             None, Decimal("500.00") - Decimal(str(u)), None, "By 64 MB - Unrestricted",
+             dt.datetime(2026, 11, 1, 2, 0, 0, 123456) + dt.timedelta(days=i))
+            for i, u in enumerate(used)
+        ]
+
+    # made-up series: a flat file, a file growing 2 MB a day, and a file seen once
+    data = rows(1, [100.10] * 10) + rows(2, [100.00 + 2 * i for i in range(10)]) + rows(3, [42.00])
+    history = spark.createDataFrame(data, FILE_HISTORY_SCHEMA)
+    as_of = dt.datetime(2026, 11, 10, 3, 0)
+    got = {r.file_id: r for r in files.file_capacity_forecast(history, as_of).collect()}
+    assert got[1].slope_mb_per_day == 0.0 and got[1].days_to_full is None
+    assert abs(got[2].slope_mb_per_day - 2.0) < 1e-9
+    assert abs(got[2].days_to_full - float(got[2].latest_free_mb) / 2.0) < 1e-6
+    assert got[3].points == 1 and got[3].slope_mb_per_day is None and got[3].days_to_full is None
