@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 
 UNIT_SEPARATOR = "\x1f"
 NULL_MARK = "\x1e"
-GENERATION_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def _part(col: Column) -> Column:
     return F.coalesce(col.cast("string"), F.lit(NULL_MARK))
 
 
+def _with_micros(ts: Column) -> Column:
+    """A time as text with six decimals; the plain cast drops trailing zeros."""
+    text = ts.cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+
+
 def index_key(
     server_id: Column,
     database_id: Column,
@@ -47,7 +52,7 @@ def index_key(
         _part(index_type),
         F.coalesce(create_statement, F.lit("NA")),
         F.coalesce(partition_number.cast("string"), F.lit("0")),
-        _part(F.date_format(generation_at, GENERATION_FORMAT)),
+        _part(_with_micros(generation_at)),
     ]
     return F.sha2(F.concat_ws(UNIT_SEPARATOR, *parts), 256)
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dbpulse.functions.space import autogrowth_label, file_space_columns, with_unit
+from dbpulse.functions.times import local_time, micros_between
 from dbpulse.operators.scope import select_databases
 from dbpulse.schemas import FILE_HISTORY_COLUMNS
 from dbpulse.sources.captures import Captures
@@ -27,10 +28,6 @@ def _zero_mb() -> Column:
     return F.lit(0).cast("decimal(18,2)")
 
 
-def _ts(value: dt.datetime | Column) -> Column:
-    return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
-
-
 def file_space(database_file_stats: DataFrame) -> DataFrame:
     """Size, used and free MB and percentages of each file at each capture."""
     cols = file_space_columns(F.col("size_pages"), F.col("used_pages"))
@@ -129,11 +126,6 @@ def low_free_space_files(file_history: DataFrame, percent: float = 10) -> DataFr
     )
 
 
-def _micros_since(as_of: Column, ts: Column) -> Column:
-    """Microseconds from ``as_of`` to ``ts`` (negative in the past), as an exact integer."""
-    return F.unix_micros(ts.cast("timestamp")) - F.unix_micros(as_of.cast("timestamp"))
-
-
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -170,11 +162,11 @@ def _least_squares(points: DataFrame, keys: list[str], x: str, y: str, latest_fr
 
 def file_capacity_forecast(file_history: DataFrame, as_of: dt.datetime | Column, days: int = 30) -> DataFrame:
     """Least-squares growth of used MB per day over (as_of - days, as_of] and days until full."""
-    end = _ts(as_of)
+    end = local_time(as_of)
     start = end - F.make_dt_interval(F.lit(days))
     points = file_history.filter(
         (F.col("captured_at") > start) & (F.col("captured_at") <= end) & F.col("space_used_mb").isNotNull()
-    ).select(*FILE, _micros_since(end, F.col("captured_at")).alias("x"), F.col("space_used_mb").alias("y"), "free_space_mb")
+    ).select(*FILE, micros_between(end, F.col("captured_at")).alias("x"), F.col("space_used_mb").alias("y"), "free_space_mb")
     return _least_squares(points, FILE, "x", "y", "free_space_mb")
 
 
@@ -235,7 +227,7 @@ def autogrowth_setting_changes(file_history: DataFrame) -> DataFrame:
 def autogrowth_events(file_history: DataFrame, start: dt.datetime | Column, end: dt.datetime | Column) -> DataFrame:
     """How often and by how much each file grew with captures in [start, end]."""
     grew = file_growth(file_history).filter(
-        F.col("grew") & (F.col("captured_at") >= _ts(start)) & (F.col("captured_at") <= _ts(end))
+        F.col("grew") & (F.col("captured_at") >= local_time(start)) & (F.col("captured_at") <= local_time(end))
     )
     return grew.groupBy(*FILE).agg(
         F.count("*").cast("bigint").alias("growth_events"),
@@ -247,13 +239,13 @@ def autogrowth_events(file_history: DataFrame, start: dt.datetime | Column, end:
 
 def database_capacity_forecast(file_history: DataFrame, as_of: dt.datetime | Column, days: int = 30) -> DataFrame:
     """As ``file_capacity_forecast`` for each database's data files together."""
-    end = _ts(as_of)
+    end = local_time(as_of)
     start = end - F.make_dt_interval(F.lit(days))
     per_capture = database_space_history(file_history).filter(
         (F.col("captured_at") > start) & (F.col("captured_at") <= end) & (F.col("files_without_used") == 0)
     )
     points = per_capture.select(
-        "server_id", "database_id", _micros_since(end, F.col("captured_at")).alias("x"),
+        "server_id", "database_id", micros_between(end, F.col("captured_at")).alias("x"),
         F.col("data_used_mb").alias("y"),
         (F.col("data_size_mb") - F.col("data_used_mb")).cast("decimal(18,2)").alias("free_mb"),
     )

@@ -1,109 +1,75 @@
 """Learned forecast of file used space: linear trend plus a day-of-week pattern.
 
-For each file, used MB is fitted by least squares as
-``a + b * day + c[weekday]`` (weekday effects relative to Monday) over its
-history, then projected day by day ``horizon_days`` ahead of its latest
-capture. Each file's history is one group of ``applyInPandas`` (a few
-hundred points at most, one per capture), solved with numpy; the grouping
-shuffle spreads files over all executors.
+The least-squares fit of ``used = a[weekday] + b * day`` needs no solver. The
+trend ``b`` comes from days and used space after taking off the mean of their
+weekday, and each weekday's mean is then added back. All of it is sums over a
+file's points, so Spark aggregates before it shuffles.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 FILE = ["server_id", "database_id", "file_id"]
+SUMS = ("n", "x", "y", "xx", "xy")
 
-FORECAST_SCHEMA = T.StructType(
-    [
-        T.StructField("server_id", T.StringType()),
-        T.StructField("database_id", T.IntegerType()),
-        T.StructField("file_id", T.IntegerType()),
-        T.StructField("points", T.LongType()),
-        T.StructField("forecast_date", T.DateType()),
-        T.StructField("horizon_days", T.IntegerType()),
-        T.StructField("forecast_used_mb", T.DoubleType()),
-        T.StructField("trend_mb_per_day", T.DoubleType()),
-        T.StructField("current_size_mb", T.DoubleType()),
-        T.StructField("exceeds_current_size", T.BooleanType()),
-    ]
-)
-
-EPOCH_DAY = dt.date(1970, 1, 1)
-
-
-def _design(days: np.ndarray) -> np.ndarray:
-    """Columns: intercept, day number, and six weekday indicators (Monday is the base)."""
-    weekday = (days.astype(np.int64) + 3) % 7  # 1970-01-01 was a Thursday: Monday = 0
-    onehot = np.stack([(weekday == d).astype(float) for d in range(1, 7)], axis=1)
-    return np.column_stack([np.ones(len(days)), days.astype(float), onehot])
 
+def _weekday(day: Column) -> Column:
+    """Monday = 0, for days counted from 1970-01-01, a Thursday."""
+    return F.pmod(day + 3, F.lit(7))
 
-def fit_and_project(days: np.ndarray, used: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """Least-squares fit (minimum-norm when weekdays are missing); returns future days, values, slope."""
-    coef, *_ = np.linalg.lstsq(_design(days), used, rcond=None)
-    future = np.arange(days.max() + 1, days.max() + 1 + horizon)
-    return future, _design(future) @ coef, float(coef[1])
 
-
-def _per_file(horizon: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("day")
-        days = pdf["day"].to_numpy()
-        used = pdf["used"].to_numpy(dtype=float)
-        future, values, slope = fit_and_project(days, used, horizon)
-        size = float(pdf["size"].iloc[-1]) if pd.notna(pdf["size"].iloc[-1]) else np.nan
-        return pd.DataFrame(
-            {
-                "server_id": pdf["server_id"].iloc[0],
-                "database_id": int(pdf["database_id"].iloc[0]),
-                "file_id": int(pdf["file_id"].iloc[0]),
-                "points": len(pdf),
-                "forecast_date": [EPOCH_DAY + dt.timedelta(days=int(d)) for d in future],
-                "horizon_days": (future - days.max()).astype("int32"),
-                "forecast_used_mb": values,
-                "trend_mb_per_day": slope,
-                "current_size_mb": size,
-                "exceeds_current_size": values > size if not np.isnan(size) else False,
-            }
-        )
-
-    return run
+def _slope(xy: Column, xx: Column) -> Column:
+    return F.when(xx > 0, xy / xx)
 
 
 def file_growth_learned_forecast(file_history: DataFrame, horizon_days: int = 28, min_points: int = 14) -> DataFrame:
     """Daily used-space forecast for ``horizon_days`` after each file's latest capture.
 
-    One point per file and capture date (the day's latest capture). Files
-    with fewer than ``min_points`` points are left out: a weekly pattern
-    needs at least two weeks to be told from noise.
+    One point per file and capture date (the day's latest capture). A file with
+    fewer than ``min_points`` points gets a plain trend, as a weekly
+    pattern cannot be told from noise in under two weeks. With points on one day or none, the
+    trend is null and so is the forecast.
     """
-    points = (
-        file_history.filter(F.col("space_used_mb").isNotNull())
-        .withColumn("day", F.datediff(F.to_date("captured_at"), F.lit(EPOCH_DAY)))
-        .groupBy(*FILE, "day")
-        .agg(F.max_by(F.struct("space_used_mb", "current_size_mb"), "captured_at").alias("p"))
-        .select(
-            *FILE, "day",
-            F.col("p.space_used_mb").cast("double").alias("used"),
-            F.col("p.current_size_mb").cast("double").alias("size"),
-        )
+    day = F.datediff(F.to_date("captured_at"), F.lit("1970-01-01").cast("date"))
+    points = file_history.groupBy(*FILE, day.alias("day")).agg(
+        F.max_by(F.struct("space_used_mb", "current_size_mb"), "captured_at").alias("p")
+    )
+    y = F.col("p.space_used_mb").cast("double")
+    x = F.when(y.isNotNull(), F.col("day").cast("double"))
+    by_weekday = points.groupBy(*FILE, _weekday(F.col("day")).alias("weekday")).agg(
+        F.count(x).alias("n"), F.sum(x).alias("x"), F.sum(y).alias("y"), F.sum(x * x).alias("xx"), F.sum(x * y).alias("xy"),
+        F.max("day").alias("last_day"),
+        F.max_by("p.current_size_mb", "day").cast("double").alias("size"),
+    )
+    within_xx, within_xy = F.col("xx") - F.col("x") * F.col("x") / F.col("n"), F.col("xy") - F.col("x") * F.col("y") / F.col("n")
+    has_points = F.col("n") > 0
+    fits = by_weekday.groupBy(*FILE).agg(
+        *[F.sum(name).alias(name) for name in SUMS],
+        F.sum(F.when(has_points, within_xx)).alias("wxx"),
+        F.sum(F.when(has_points, within_xy)).alias("wxy"),
+        F.map_from_entries(
+            F.collect_list(F.when(has_points, F.struct("weekday", F.struct((F.col("x") / F.col("n")).alias("x"), (F.col("y") / F.col("n")).alias("y")))))
+        ).alias("means"),
+        F.max_by("size", "last_day").alias("size"),
+        F.max("last_day").alias("last_day"),
     )
-    # Ship this module's fitting code with the function, so executors need
-    # no installed copy of the package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    counted = points.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*FILE)))
-    return (
-        counted.filter(F.col("_n") >= min_points)
-        .drop("_n")
-        .groupBy(*FILE)
-        .applyInPandas(_per_file(horizon_days), FORECAST_SCHEMA)
+    fits = fits.withColumn("weekly", (F.col("n") >= min_points) & (F.col("wxx") > 0))
+    plain = F.when(F.col("n") > 0, _slope(F.col("xy") - F.col("x") * F.col("y") / F.col("n"), F.col("xx") - F.col("x") * F.col("x") / F.col("n")))
+    fits = fits.withColumn("trend", F.when(F.col("weekly"), _slope(F.col("wxy"), F.col("wxx"))).otherwise(plain))
+
+    ahead = fits.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_days)))).withColumn("day", F.col("last_day") + F.col("ahead"))
+    overall = F.when(F.col("n") > 0, F.struct((F.col("x") / F.col("n")).alias("x"), (F.col("y") / F.col("n")).alias("y")))
+    mean = F.coalesce(F.when(F.col("weekly"), F.try_element_at("means", _weekday(F.col("day")))), overall)
+    value = mean["y"] + F.col("trend") * (F.col("day") - mean["x"])
+    return ahead.withColumn("value", value).select(
+        *FILE,
+        F.col("n").alias("points"),
+        F.date_add(F.lit("1970-01-01").cast("date"), F.col("day")).alias("forecast_date"),
+        F.col("ahead").alias("horizon_days"),
+        F.col("value").alias("forecast_used_mb"),
+        F.col("trend").alias("trend_mb_per_day"),
+        F.col("size").alias("current_size_mb"),
+        F.coalesce(F.col("value") > F.col("size"), F.lit(False)).alias("exceeds_current_size"),
     )

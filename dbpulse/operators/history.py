@@ -37,10 +37,14 @@ def _unpack(df: DataFrame) -> DataFrame:
 
 
 def fold_index_history(snapshot: DataFrame) -> DataFrame:
-    """History from snapshot rows alone (no prior history)."""
+    """History from snapshot rows alone (no prior history).
+
+    An index key occurs once per capture, so rows are captures and a plain
+    count serves. A distinct count would shuffle every row at full width.
+    """
     folded = snapshot.groupBy("index_key", "started_at").agg(
         F.max_by(F.struct(*_CARRIED), F.col("captured_at")).alias("v"),
-        F.count_distinct("captured_at").cast("bigint").alias("index_metrics_checks"),
+        F.count(F.lit(1)).cast("bigint").alias("index_metrics_checks"),
         F.min("captured_at").alias("date_initially_checked"),
         F.max("captured_at").alias("date_last_checked"),
     )

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dbpulse.functions.times import micros_between
 from dbpulse.operators.measures import CAPTURE, database_generations
 from dbpulse.schemas import CAPTURE_TABLES
 from dbpulse.sources.captures import Captures
@@ -102,8 +103,7 @@ def capture_gaps(instance_polls: DataFrame) -> DataFrame:
 
 
 def _hours_between(start: Column, end: Column) -> Column:
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
-    return micros / F.lit(3_600_000_000.0)
+    return micros_between(start, end) / F.lit(3_600_000_000.0)
 
 
 def late_captures(cat: Captures, threshold_hours: float = 24) -> DataFrame:

@@ -15,6 +15,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dbpulse.functions.times import local_time
+
 
 USER_COUNTERS = ("user_seeks", "user_scans", "user_lookups", "user_updates")
 USER_TIMES = ("last_user_seek", "last_user_scan", "last_user_lookup", "last_user_update")
@@ -118,7 +120,7 @@ def index_scripts(history: DataFrame, instance_polls: DataFrame, as_of: dt.datet
     One row per (server, database, schema, table, index name, type): the
     latest last-seen, ties to the smallest identity key.
     """
-    as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = local_time(as_of)
     since = as_of_col - F.make_dt_interval(F.lit(days))
     group = ["server_id", *NAMES]
     rows = current_active(history, instance_polls).filter(

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dbpulse.functions.times import local_time, micros_between
 from dbpulse.operators.monitoring import latest_per
 from dbpulse.operators.reports import current_index_details, current_index_usage, rarely_used_indexes, reads
 
@@ -27,14 +28,6 @@ INDEX_IDENTITY = (
 )
 
 
-def _ts(value: dt.datetime | Column) -> Column:
-    return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
-
-
-def _micros(ts: Column) -> Column:
-    return F.unix_micros(ts.cast("timestamp"))
-
-
 def per_capture(snapshot: DataFrame, *columns: str) -> DataFrame:
     """One row per index and capture; per-index values repeat on partition rows, so any one serves."""
     return snapshot.select(*INDEX_ID, "captured_at", *columns).dropDuplicates([*INDEX_ID, "captured_at"])
@@ -73,7 +66,7 @@ def index_usage_deltas(snapshot: DataFrame) -> DataFrame:
 
 def index_usage_trend(deltas: DataFrame, as_of: dt.datetime | Column, days: int = 7) -> DataFrame:
     """Reads in ``(as_of - days, as_of]`` against the ``days`` before, per index."""
-    end = _ts(as_of)
+    end = local_time(as_of)
     mid = end - F.make_dt_interval(F.lit(days))
     start = end - F.make_dt_interval(F.lit(2 * days))
     at = F.col("captured_at")
@@ -104,7 +97,7 @@ def index_last_read(snapshot: DataFrame, as_of: dt.datetime | Column) -> DataFra
         *INDEX_ID
     ).distinct()
     day = F.lit(86_400_000_000)
-    days = F.floor((_micros(_ts(as_of)) - _micros(F.col("last_read_at"))) / day).cast("bigint")
+    days = F.floor(micros_between(F.col("last_read_at"), local_time(as_of)) / day).cast("bigint")
     return lifetime.join(present, INDEX_ID, "left_semi").select(
         *INDEX_ID, *[F.col(f"_names.{c}").alias(c) for c in NAME_COLUMNS],
         "last_read_at", days.alias("days_since_read"),
@@ -233,9 +226,9 @@ def index_size_growth(
     last capture in ``[start, end]`` (unbounded where not given)."""
     rows = snapshot
     if start is not None:
-        rows = rows.filter(F.col("captured_at") >= _ts(start))
+        rows = rows.filter(F.col("captured_at") >= local_time(start))
     if end is not None:
-        rows = rows.filter(F.col("captured_at") <= _ts(end))
+        rows = rows.filter(F.col("captured_at") <= local_time(end))
     captures = rows.groupBy(*INDEX_ID, "captured_at").agg(
         F.sum("index_size_mb").cast("decimal(18,2)").alias("size_mb"),
         F.max("rows").alias("rows"),

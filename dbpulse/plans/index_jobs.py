@@ -1,8 +1,8 @@
 """Index collection jobs and reports, each a function of a capture export folder.
 
-``collect_index_metrics`` is the scheduled collection: it writes new snapshot
-rows to an append-only log partitioned by capture date and a new complete
-history version, never overwriting the version it read. Reports read the
+``collect_index_metrics`` is the scheduled collection: it keeps the rows that
+arrived, writes new snapshot rows to an append-only log partitioned by capture
+date and a new complete history version, never overwriting the version it read. Reports read the
 stored history when given its warehouse, and otherwise compute history in
 the same plan from the captures they are given.
 
@@ -14,20 +14,33 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from dbpulse.functions.selector import resolve_index_types
 from dbpulse.operators import history as hist
 from dbpulse.operators import reports
 from dbpulse.operators.snapshot import index_identity, index_snapshot
 from dbpulse.plans import store
 from dbpulse.plans.stored_schemas import INDEX_SNAPSHOT_SCHEMA
-from dbpulse.schemas import INDEX_HISTORY_COLUMNS, INDEX_SNAPSHOT_COLUMNS
+from dbpulse.schemas import CAPTURE_TABLES, INDEX_HISTORY_COLUMNS, INDEX_SNAPSHOT_COLUMNS, INDEX_TABLES
 from dbpulse.session import work_folder
 from dbpulse.sources.captures import Captures, capture_midpoint, latest_capture, load_captures
+from dbpulse.streaming.arrivals import anti_null_safe, semi_null_safe
 
 LOG_PARTITION = "capture_date"
+POLL = ["server_id", "captured_at"]
+DELIVERY = [*POLL, "landed_at"]
+EPOCH = ["server_id", "started_at"]
+COLLECTED_SCHEMA = T.StructType([
+    T.StructField("server_id", T.StringType()),
+    T.StructField("captured_at", T.TimestampNTZType()),
+    T.StructField("index_types", T.ArrayType(T.StringType())),
+    T.StructField("databases", T.ArrayType(T.StringType())),
+])
 
 
 def history_of(cat: Captures, selector: str | None = "ALL", databases: Iterable[str] | None = None) -> DataFrame:
@@ -36,37 +49,105 @@ def history_of(cat: Captures, selector: str | None = "ALL", databases: Iterable[
 
 
 class IndexWarehouse:
-    """Stored index snapshot log and versioned history under one root folder."""
+    """Landed capture rows, snapshot log and versioned history under one root folder.
+
+    A collection is a numbered run. It first lands the rows it has not seen, then
+    logs the snapshot rows of the polls they complete, and last writes the history
+    version of its number. Each step starts from what the steps before have
+    committed, so a run that was stopped is made up for by the next one.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.raw_root = f"{self.root}/raw"
         self.log_root = f"{self.root}/index_snapshot_log"
+        self.collected_root = f"{self.root}/collected_polls"
         self.history_root = f"{self.root}/index_history"
 
     def snapshot_log(self) -> DataFrame:
-        return store.read_batches(self.spark, self.log_root, INDEX_SNAPSHOT_SCHEMA)
+        """The valid snapshot rows: those that no later run has computed again."""
+        log, runs = self._batches(self.log_root, INDEX_SNAPSHOT_SCHEMA), self._collected()
+        later = runs.select(*[F.col(c).alias(f"_{c}") for c in runs.columns])
+        replaced = (
+            log.server_id.eqNullSafe(F.col("_server_id"))
+            & log.captured_at.eqNullSafe(F.col("_captured_at"))
+            & (F.col("_batch") > log.batch)
+            & F.array_contains("_index_types", log.index_type)
+            & (F.col("_databases").isNull() | F.array_contains("_databases", log.database_name))
+        )
+        return log.join(later, replaced, "left_anti")
 
     def history(self) -> DataFrame | None:
         return store.read_latest(self.spark, self.history_root)
 
-    def merge(self, snapshot: DataFrame) -> DataFrame:
-        """Log the snapshot rows of captures not logged before and write a new history version.
-
-        A (server, capture, database) already in the log is skipped, so a
-        rerun after a stop, a re-sent poll or an overlapping batch changes
-        nothing, and single-database collections leave other databases alone.
+    def _batches(self, root: str, schema: T.StructType) -> DataFrame:
+        return store.read_batches(self.spark, root, T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())]))
+
+    def _collected(self) -> DataFrame:
+        """Which polls each run computed, and for which index types and databases."""
+        return self._batches(self.collected_root, COLLECTED_SCHEMA)
+
+    def _land(self, cat: Captures, run: int) -> None:
+        """Append the rows of table deliveries (one table of one poll, landed together) not landed before."""
+        for table in INDEX_TABLES:
+            root = f"{self.raw_root}/{table}"
+            before = store.read_batches(self.spark, root, CAPTURE_TABLES[table]).select(*DELIVERY).distinct()
+            store.write_batch(anti_null_safe(cat.raw(table), before, DELIVERY), root, run)
+
+    def _open_polls(self, types: list[str], databases: list[str] | None) -> DataFrame:
+        """Polls with rows that landed after they were last collected for this scope."""
+        landed = [self._batches(f"{self.raw_root}/{table}", CAPTURE_TABLES[table]).select(*POLL, "batch") for table in INDEX_TABLES]
+        newest = reduce(DataFrame.unionByName, landed).groupBy(*POLL).agg(F.max("batch").alias("_landed"))
+        wanted = F.lit(None).cast("array<string>") if databases is None else F.array(*map(F.lit, databases)).cast("array<string>")
+        covers = F.size(F.array_except(F.array(*map(F.lit, types)).cast("array<string>"), "index_types")) == 0
+        covers &= F.col("databases").isNull() | (F.size(F.array_except(wanted, "databases")) == 0)
+        done = self._collected().where(covers).groupBy(*POLL).agg(F.max("batch").alias("_done"))
+        done = done.select(*[F.col(c).alias(f"_{c}") for c in POLL], "_done")
+        same_poll = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in POLL])
+        polls = newest.join(done, same_poll, "left")
+        return polls.where("_done IS NULL OR _done < _landed").select(*POLL)
+
+    def merge(self, cat: Captures, selector: str | None = "ALL", databases: Iterable[str] | None = None) -> DataFrame:
+        """Collect the captures of ``cat`` and return the new history version.
+
+        Any order, split or repetition of the captures, and any order of
+        narrower and wider collections, ends in the same history.
         """
-        logged = self.snapshot_log().select("server_id", "captured_at", "database_id").distinct()
-        fresh = snapshot.join(logged, ["server_id", "captured_at", "database_id"], "left_anti")
-        batch = store.append_batch(
-            fresh.withColumn(LOG_PARTITION, F.to_date("captured_at")), self.log_root, [LOG_PARTITION]
-        )
-        new_rows = self.spark.read.schema(INDEX_SNAPSHOT_SCHEMA).parquet(batch)
-        merged = hist.merge_index_history(self.history(), new_rows)
-        path = store.write_version(merged.select(*INDEX_HISTORY_COLUMNS), self.history_root, ["server_id", "started_at"])
+        types, names = list(resolve_index_types(selector)), None if databases is None else sorted(set(databases))
+        version = store.latest_version(self.spark, self.history_root)
+        run = 1 + max(store.next_number(self.spark, root, kind) - 1 for root, kind in (
+            (self.history_root, "v"), (self.log_root, "batch"), (self.collected_root, "batch"),
+            *((f"{self.raw_root}/{table}", "batch") for table in INDEX_TABLES),
+        ))
+        self._land(cat, run)
+        collected = self._open_polls(types, names).withColumns({
+            "index_types": F.array(*map(F.lit, types)).cast("array<string>"),
+            "databases": F.lit(None).cast("array<string>") if names is None else F.array(*map(F.lit, names)).cast("array<string>"),
+        })
+        polls = self.spark.read.schema(COLLECTED_SCHEMA).parquet(store.write_batch(collected, f"{self.root}/open_polls", run))
+        frames = {
+            table: semi_null_safe(store.read_batches(self.spark, f"{self.raw_root}/{table}", CAPTURE_TABLES[table]), polls, POLL)
+            for table in INDEX_TABLES
+        }
+        rows = index_snapshot(Captures(self.spark, frames=frames), selector, names)
+        store.write_batch(rows.withColumn(LOG_PARTITION, F.to_date("captured_at")), self.log_root, run, [LOG_PARTITION])
+        # Written last: only now do the new rows replace older ones of the same polls.
+        store.write_batch(polls, self.collected_root, run)
+        path = self._fold(version, run)
         return self.spark.read.parquet(path)
 
+    def _fold(self, version: tuple[int, str] | None, run: int) -> str:
+        """Fold the epochs of all polls collected since ``version`` again; keep its other epochs."""
+        folded = version[0] if version else 0
+        fresh = self._collected().where(F.col("batch") > folded).select(*POLL).distinct()
+        touched = semi_null_safe(self._batches(self.log_root, INDEX_SNAPSHOT_SCHEMA), fresh, POLL).select(*EPOCH).distinct()
+        rows = hist.fold_index_history(semi_null_safe(self.snapshot_log(), touched, EPOCH)).select(*INDEX_HISTORY_COLUMNS)
+        if version:
+            kept = anti_null_safe(self.spark.read.parquet(version[1]), touched, EPOCH)
+            rows = kept.select(*INDEX_HISTORY_COLUMNS).unionByName(rows)
+        return store.write_version(rows, self.history_root, ["server_id", "started_at"], run)
+
 
 def collect_index_metrics(
     spark: SparkSession,
@@ -81,7 +162,7 @@ def collect_index_metrics(
     under the session's checkpoint folder.
     """
     wh = IndexWarehouse(spark, warehouse or work_folder(spark, "index-warehouse"))
-    return wh.merge(index_snapshot(load_captures(spark, source), selector, databases))
+    return wh.merge(load_captures(spark, source), selector, databases)
 
 
 def collect_index_metrics_one_database(
@@ -101,8 +182,8 @@ def merge_index_history(
     """
     wh = IndexWarehouse(spark, warehouse or work_folder(spark, "index-warehouse"))
     cut = cutoff if cutoff is not None else capture_midpoint(load_captures(spark, source))
-    wh.merge(index_snapshot(load_captures(spark, source, before=cut)))
-    return wh.merge(index_snapshot(load_captures(spark, source, since=cut)))
+    wh.merge(load_captures(spark, source, before=cut))
+    return wh.merge(load_captures(spark, source, since=cut))
 
 
 def index_history_as_of(spark: SparkSession, source: str, as_of: dt.datetime | Column | None = None) -> DataFrame:

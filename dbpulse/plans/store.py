@@ -79,10 +79,9 @@ def read_latest(spark: SparkSession, root: str, schema: StructType | None = None
     return reader.parquet(found[1])
 
 
-def write_version(df: DataFrame, root: str, sort_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version of ``root`` and return its path."""
-    spark = df.sparkSession
-    path = f"{root.rstrip('/')}/v={next_number(spark, root, 'v')}"
+def write_version(df: DataFrame, root: str, sort_by: list[str] | None = None, number: int | None = None) -> str:
+    """Write ``df`` as version ``number`` of ``root``, by default the next, and return its path."""
+    path = f"{root.rstrip('/')}/v={number or next_number(df.sparkSession, root, 'v')}"
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
     out.write.mode("errorifexists").parquet(path)
     return path
@@ -102,8 +101,12 @@ def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFram
 
 def append_batch(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new committed batch folder of an append-only table."""
-    spark = df.sparkSession
-    path = f"{root.rstrip('/')}/batch={next_number(spark, root, 'batch')}"
+    return write_batch(df, root, next_number(df.sparkSession, root, "batch"), partition_by)
+
+
+def write_batch(df: DataFrame, root: str, number: int, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as batch ``number``, which may not exist yet."""
+    path = f"{root.rstrip('/')}/batch={number}"
     if partition_by:
         # Rows of one partition value go to few tasks (few files per folder);
         # adaptive execution splits a value that is too big for one task.

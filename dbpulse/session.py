@@ -47,10 +47,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set to a fresh local one only when unset."""
+    """The shared checkpoint folder. A local session without one gets a fresh folder; a cluster must name it."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         current = tempfile.mkdtemp(prefix="dbpulse-checkpoints-")
         sc.setCheckpointDir(current)
     elif not sc.getCheckpointDir():

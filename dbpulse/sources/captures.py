@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dbpulse.functions.times import local_time
 from dbpulse.schemas import CAPTURE_TABLES, KEYS
 
 Bound = "dt.datetime | Column | None"
@@ -64,20 +65,16 @@ def read_captures(
     return bounded(df, since, until, landed_by, before)
 
 
-def _ts(value: dt.datetime | Column) -> Column:
-    return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
-
-
 def bounded(df: DataFrame, since: Bound = None, until: Bound = None, landed_by: Bound = None, before: Bound = None) -> DataFrame:
     """Apply capture-time and landing-time bounds to a capture table."""
     if since is not None:
-        df = df.filter(F.col("captured_at") >= _ts(since))
+        df = df.filter(F.col("captured_at") >= local_time(since))
     if until is not None:
-        df = df.filter(F.col("captured_at") <= _ts(until))
+        df = df.filter(F.col("captured_at") <= local_time(until))
     if before is not None:
-        df = df.filter(F.col("captured_at") < _ts(before))
+        df = df.filter(F.col("captured_at") < local_time(before))
     if landed_by is not None:
-        df = df.filter(F.col("landed_at") <= _ts(landed_by))
+        df = df.filter(F.col("landed_at") <= local_time(landed_by))
     return df
 
 
@@ -154,10 +151,5 @@ def latest_capture(cat: Captures) -> Column:
 def capture_midpoint(cat: Captures) -> Column:
     """The middle of the polled span (between the first and last capture), as a scalar subquery."""
     polls = cat.raw("instance_polls")
-    bounds = polls.select(
-        F.unix_micros(F.min("captured_at").cast("timestamp")).alias("lo"),
-        F.unix_micros(F.max("captured_at").cast("timestamp")).alias("hi"),
-    )
-    return bounds.select(
-        F.timestamp_micros(((F.col("lo") + F.col("hi")) / 2).cast("bigint")).cast("timestamp_ntz")
-    ).scalar()
+    first, last = F.min("captured_at"), F.max("captured_at")
+    return polls.select(first + (last - first) / 2).scalar()

@@ -2,25 +2,81 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
+from conftest import data_dir
 from dbpulse.operators import files_sql, snapshot_sql
 from dbpulse.plans import file_jobs, index_jobs, store
+from dbpulse.schemas import INDEX_TABLES
+from dbpulse.sources.captures import Captures, load_captures
 from rows import assert_same_rows, spark_rows
 
 
+@pytest.fixture(scope="module")
+def sf_tiny():
+    return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="module")
+def whole(spark, sf_tiny, tmp_path_factory):
+    """The history of one undisturbed collection over everything."""
+    history = index_jobs.collect_index_metrics(spark, sf_tiny, str(tmp_path_factory.mktemp("whole")))
+    assert history.count() > 0
+    return spark_rows(history)
+
+
 def test_collect_and_rerun(spark, sf_small, duck_small, tmp_path):
     wh = str(tmp_path / "wh")
     first = index_jobs.collect_index_metrics(spark, sf_small, wh)
     assert_same_rows(first, duck_small, snapshot_sql.INDEX_HISTORY_SQL)
-    log_batches = store.committed_batches(spark, f"{wh}/index_snapshot_log")
+    logged = index_jobs.IndexWarehouse(spark, wh).snapshot_log().count()
     second = index_jobs.collect_index_metrics(spark, sf_small, wh)
     assert spark_rows(second) == spark_rows(first)
     assert store.latest_version(spark, f"{wh}/index_history")[0] == 2
-    # the rerun logs an empty batch at most: every capture was logged before
-    after = store.committed_batches(spark, f"{wh}/index_snapshot_log")
-    assert len(after) <= len(log_batches) + 1
-    assert store.read_batches(
-        spark, f"{wh}/index_snapshot_log", spark.read.parquet(log_batches[0]).drop("capture_date").schema
-    ).count() == spark.read.parquet(log_batches[0]).count()
+    newest = store.committed_batches(spark, f"{wh}/index_snapshot_log")[-1]
+    assert spark.read.schema("index_key string").parquet(newest).count() == 0
+    assert index_jobs.IndexWarehouse(spark, wh).snapshot_log().count() == logged
+
+
+@pytest.mark.parametrize("step", ["write_version", "write_batch"])
+def test_a_stopped_collection_is_made_up_for(spark, sf_tiny, whole, tmp_path, monkeypatch, step):
+    wh, write = str(tmp_path / "wh"), getattr(store, step)
+
+    def stop(rows, root, *rest):
+        if root.endswith(("index_history", "collected_polls")):
+            raise KeyboardInterrupt
+        return write(rows, root, *rest)
+
+    monkeypatch.setattr(store, step, stop)
+    with pytest.raises(KeyboardInterrupt):
+        index_jobs.collect_index_metrics(spark, sf_tiny, wh)
+    monkeypatch.undo()
+    assert spark_rows(index_jobs.collect_index_metrics(spark, sf_tiny, wh)) == whole
+
+
+def test_late_tables_complete_their_polls(spark, sf_tiny, whole, tmp_path):
+    wh = index_jobs.IndexWarehouse(spark, str(tmp_path / "wh"))
+    cat = load_captures(spark, sf_tiny)
+    landings = sorted(row.landed_at for row in cat.raw("index_list").select("landed_at").distinct().collect())
+    middle = landings[len(landings) // 2]
+    late = {table: cat.raw(table).where(F.col("landed_at") > F.lit(str(middle)).cast("timestamp_ntz")) for table in INDEX_TABLES}
+    wh.merge(Captures(spark, frames=late))
+    early = {table: cat.raw(table).where(F.col("landed_at") <= F.lit(str(middle)).cast("timestamp_ntz")) for table in INDEX_TABLES}
+    assert spark_rows(wh.merge(Captures(spark, frames=early))) == whole
+
+
+def test_narrow_collections_do_not_block_wide_ones(spark, sf_tiny, whole, tmp_path):
+    wh = str(tmp_path / "wh")
+    narrow = index_jobs.collect_index_metrics(spark, sf_tiny, wh, selector="CLUSTERED")
+    assert {row.index_type for row in narrow.collect()} == {"CLUSTERED"}
+    assert spark_rows(index_jobs.collect_index_metrics(spark, sf_tiny, wh)) == whole
+    assert spark_rows(index_jobs.collect_index_metrics(spark, sf_tiny, wh, selector="CLUSTERED")) == whole
+
+
+def test_an_index_key_occurs_once_per_capture(spark, sf_small):
+    rows = index_jobs.snapshot(spark, sf_small)
+    assert rows.groupBy("index_key", "captured_at").count().where("count > 1").count() == 0
 
 
 def test_merge_equals_collection(spark, sf_small, duck_small, tmp_path):

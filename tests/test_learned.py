@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import statistics
 from collections import defaultdict
 
 import pytest
@@ -62,11 +63,20 @@ def test_forecast_recovers_trend_and_weekday_pattern(spark):
 
     values = [round(truth(i), 2) for i in range(35)]
     history = _history(spark, [(1, start, values, 1100.0), (2, start, values[:10], 1100.0)])
-    rows = forecast.file_growth_learned_forecast(history, horizon_days=14).collect()
-    assert {r.file_id for r in rows} == {1}
-    assert len(rows) == 14
+    forecasts = forecast.file_growth_learned_forecast(history, horizon_days=14).collect()
+    rows = [r for r in forecasts if r.file_id == 1]
+    short = [r for r in forecasts if r.file_id == 2]
+    assert len(rows) == len(short) == 14
+    slope = statistics.linear_regression(range(10), values[:10]).slope
+    assert all(r.points == 10 and r.trend_mb_per_day == pytest.approx(slope) for r in short)
     for r in rows:
         i = (r.forecast_date - start).days
         assert r.forecast_used_mb == pytest.approx(truth(i), abs=1e-6)
         assert r.trend_mb_per_day == pytest.approx(2.5)
         assert r.exceeds_current_size == (truth(i) > 1100.0)
+
+
+def test_forecast_keeps_files_without_a_trend(spark):
+    history = _history(spark, [(1, dt.date(2026, 10, 5), [12.0], 50.0), (2, dt.date(2026, 10, 5), [None, None], 50.0)])
+    rows = forecast.file_growth_learned_forecast(history, horizon_days=2).collect()
+    assert sorted((r.file_id, r.points, r.forecast_used_mb) for r in rows) == [(1, 1, None)] * 2 + [(2, 0, None)] * 2
