@@ -11,7 +11,7 @@ least 0.75. Texts with equal sets form one class from the start, so copies cost
 * The rest are compared by their full shingle sets.
 
 A band key with many classes does not become all pairs. First every class is
-compared with one pivot of its key, then with another. Links join classes to components, and only classes whose key
+compared with one pivot of its key, then with a more central one. Links join classes to components, and only classes whose key
 still holds several components are compared across components. So a group of thousands of
 near copies takes about one comparison each, and no link between components is missed.
 """
@@ -34,8 +34,8 @@ SHINGLE = 5
 MIN_PERCENT = 75
 BANDS, BAND_ROWS = 32, 4
 SKETCH_LONGS = 16
-# Differing sketch bits of a pair at the limit: 60 expected. Beyond 110, more than five standard deviations off.
-MAX_DIFFERENT_BITS = 110
+# Differing sketch bits of a pair at the limit: 60 expected, with a standard deviation of 9.5. This is four of them more.
+MAX_DIFFERENT_BITS = 98
 
 random = np.random.default_rng(5)
 MASKS = random.integers(0, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64)[:, None]
@@ -85,6 +85,10 @@ def signatures(texts: pa.Array) -> pa.Array:
     return pa.array([signature(text.as_py()) for text in texts], kind)
 
 
+def shingle_lists(texts: pa.Array) -> pa.Array:
+    return pa.array([shingles(text.as_py()).view(np.int64) for text in texts], pa.list_(pa.int64()))
+
+
 def similar(first: pa.Array, second: pa.Array) -> pa.Array:
     """Whether the full shingle sets of two texts are similar enough."""
     recent = lru_cache(maxsize=16)(shingles)  # neighbouring pairs often share a text
@@ -102,6 +106,17 @@ def different_bits(first: str, second: str) -> Column:
     return sum((F.bit_count(F.col(first)[i].bitwiseXOR(F.col(second)[i])) for i in range(SKETCH_LONGS)), start=F.lit(0))
 
 
+def may_link() -> Column:
+    """Whether two classes could be similar enough, given what each shares with any other.
+
+    Two texts have no more shingles in common than either shares at all. The
+    limit is exact. It leaves out the texts of a large group that were changed
+    too much to be linked.
+    """
+    common = F.least("shared", "_shared")
+    return 100 * common >= MIN_PERCENT * (F.col("size") + F.col("_size") - common)
+
+
 class Candidates:
     """Classes that share band keys, and what is known about them so far."""
 
@@ -109,46 +124,71 @@ class Candidates:
         """``table``: stored rows with ``text`` and ``signature``."""
         place = F.struct("_file", "_row")
         rows = with_place(table).where("signature.class IS NOT NULL").select("signature.*", place.alias("place"))
-        classes = rows.groupBy("class").agg(F.min("place").alias("place"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+        classes = rows.groupBy("class").agg(F.min("place").alias("place"), *[F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch")])
         # Stored, a class keeps the number it gets here.
         self.classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
 
         entries = self.classes.select(F.explode("bands").alias("band"), "node")
         shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("_count")).where("_count > 1").select("band")
         self.members = stored(entries.join(shared, "band"), "band-members")
-        wanted = self.members.select("node").distinct().join(self.classes, "node").select("node", "sketch", "place.*")
+        wanted = self.members.select("node").distinct().join(self.classes, "node").select("node", "n_shingles", "sketch", "bands", "place.*")
         texts = with_place(table.select(F.col("text").cast("binary").alias("text")))
-        self.texts = stored(texts.join(wanted, ["_file", "_row"]).select("node", "sketch", "text"), "candidate-texts")
+        self.texts = stored(texts.join(wanted, ["_file", "_row"]).select("node", "n_shingles", "sketch", "bands", "text"), "candidate-texts")
         self.roots: DataFrame | None = None
         self.checked: DataFrame | None = None
+        self.limits: DataFrame | None = None
 
     def open_members(self) -> DataFrame:
         """(band, node, root) where the classes of a band key are not yet all in one component."""
-        if self.roots is None:
-            return self.members.withColumn("root", F.col("node"))
         members = self.members.join(self.roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         several = members.groupBy("band").agg(F.min("root").alias("_first"), F.max("root").alias("_last")).where("_first <> _last")
         return stored(members.join(several.select("band"), "band"), "open-members")
 
-    def pivot_pairs(self, seed: int) -> DataFrame:
-        """Every class with one class of its band key, another one for another seed."""
+    def first_pairs(self) -> DataFrame:
+        """Every class with the first class of each of its band keys."""
+        pivots = self.members.groupBy("band").agg(F.min("node").alias("b"))
+        return self.members.join(pivots, "band").where("node <> b").select(F.col("node").alias("a"), "b")
+
+    def central_pairs(self) -> DataFrame:
+        """Every open class with the class of its band key that has the fewest shingles of its own.
+
+        In a group of changed copies that is the one nearest to the original.
+        """
+        members = self.limited_members().drop("sketch", "bands")
+        order = F.struct(F.col("size") - F.col("shared"), "node")
+        pivots = members.groupBy("band").agg(F.min_by(F.struct("node", "root", "size", "shared"), order).alias("_pivot"))
+        pivots = pivots.select("band", *[F.col(f"_pivot.{name}").alias(f"_{name}") for name in ("node", "root", "size", "shared")])
+        return members.join(pivots, "band").where((F.col("root") != F.col("_root")) & may_link()).select(F.col("node").alias("a"), F.col("_node").alias("b"))
+
+    def shared_shingles(self, members: DataFrame) -> DataFrame:
+        """(node, size, shared, sketch, bands): how many of its shingles a class has in common with any other open class."""
+        texts = self.texts.join(members.select("node").distinct(), "node")
+        each = texts.select("node", F.explode(F.arrow_udf(shingle_lists, "array<long>")("text")).alias("shingle"))
+        single = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("_count"), F.min("node").alias("node")).where("_count = 1")
+        own = single.groupBy("node").agg(F.count(F.lit(1)).alias("_own"))
+        counted = self.texts.join(own, "node", "left").withColumn("shared", F.col("n_shingles") - F.coalesce("_own", F.lit(0)))
+        return counted.select("node", F.col("n_shingles").alias("size"), "shared", "sketch", "bands")
+
+    def limited_members(self) -> DataFrame:
+        """Open members that share enough shingles to be linked with anyone."""
         members = self.open_members()
-        order = F.col("node") if seed == 0 else F.xxhash64(F.lit(seed), "band", "node")
-        pivots = members.groupBy("band").agg(F.min_by(F.struct("node", "root"), order).alias("pivot"))
-        pairs = members.join(pivots, "band").where("root <> pivot.root")
-        return pairs.select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
+        if self.limits is None:
+            self.limits = stored(self.shared_shingles(members), "shared-shingles")
+        return members.join(self.limits, "node").where(f"100 * shared >= {MIN_PERCENT} * size")
 
     def crossing_pairs(self) -> DataFrame:
-        """All classes of a band key outside its largest component, with those of other components."""
-        members = self.open_members()
+        """All classes of a band key outside its largest component, with those of other components.
+
+        A pair with several keys in common comes from the first of them only.
+        """
+        members = self.limited_members()
         sizes = members.groupBy("band", "root").agg(F.count(F.lit(1)).alias("_count"))
         largest = sizes.groupBy("band").agg(F.max_by("root", F.struct("_count", "root")).alias("_largest"))
-        sketches = self.texts.select("node", "sketch")
-        members = members.join(sketches, "node")
-        others = members.join(largest, "band").where("root <> _largest")
-        others = others.select("band", F.col("node").alias("a"), F.col("root").alias("_root"), F.col("sketch").alias("_sketch"))
-        near = (F.col("root") != F.col("_root")) & (different_bits("sketch", "_sketch") <= MAX_DIFFERENT_BITS)
-        return others.join(members, "band").where(near).select("a", F.col("node").alias("b"))
+        others = members.join(largest, "band").where("root <> _largest").drop("_largest")
+        others = others.select("band", *[F.col(name).alias(f"_{name}") for name in members.columns if name != "band"])
+        near = may_link() & (different_bits("sketch", "_sketch") <= MAX_DIFFERENT_BITS)
+        once = F.array_min(F.array_intersect("bands", "_bands")) == F.col("band")
+        return others.join(members, "band").where((F.col("root") != F.col("_root")) & near & once).select(F.col("_node").alias("a"), F.col("node").alias("b"))
 
     def compare(self, pairs: DataFrame) -> None:
         """Check new pairs, and join the components that they link."""
@@ -186,8 +226,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     share_package(docs.sparkSession)
     table = stored(docs.withColumn("signature", F.arrow_udf(signatures, SIGNATURE)(F.col("text").cast("binary"))), "signatures")
     candidates = Candidates(table)
-    candidates.compare(candidates.pivot_pairs(seed=0))
-    candidates.compare(candidates.pivot_pairs(seed=1))
+    candidates.compare(candidates.first_pairs())
+    candidates.compare(candidates.central_pairs())
     candidates.compare(candidates.crossing_pairs())
 
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_file", "_row")
