@@ -19,7 +19,7 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 
 # Characters that Unicode normalisation leaves alone, wherever they stand.
 PLAIN = regex.compile(r"[!-~À-ÿ]+")
-WORDS_HELD, PIECES_HELD, LONGEST_HELD = 1 << 18, 1 << 20, 64
+WORDS_HELD, PIECES_HELD, LONGEST_HELD = 1 << 20, 1 << 20, 64
 
 
 def vocabulary_path(name: str = WORD_VOCABULARY, folder: str | None = None) -> str:
