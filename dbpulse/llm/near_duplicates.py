@@ -12,7 +12,8 @@ least 0.75. Texts with equal sets form one class from the start, so copies cost
 
 A band key with many classes does not become all pairs. First every class is
 compared with one pivot of its key, then with a more central one. Links join classes to components, and only classes whose key
-still holds several components are compared across components. So a group of thousands of
+still holds several components are compared across components, by longer
+odd sketches that tell similarities just below the limit apart. So a group of thousands of
 near copies takes about one comparison each, and no link between components is missed.
 """
 
@@ -36,12 +37,15 @@ BANDS, BAND_ROWS = 32, 4
 SKETCH_LONGS = 16
 # Differing sketch bits of a pair at the limit: 60 expected, with a standard deviation of 9.5. This is four of them more.
 MAX_DIFFERENT_BITS = 98
+# The same for the longer sketch: 453 bits expected, with a standard deviation of 24.
+LONG_SAMPLES, LONG_SKETCH_LONGS = 1024, 64
+MAX_DIFFERENT_LONG_BITS = 551
 
 random = np.random.default_rng(5)
-MASKS = random.integers(0, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64)[:, None]
-FACTORS = random.integers(0, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
-PLACES = random.integers(0, 1 << 63, max(BANDS * BAND_ROWS, SHINGLE), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-SHINGLES_AT_ONCE = 2048
+MASKS = random.integers(0, 1 << 63, LONG_SAMPLES, dtype=np.uint64)[:, None]
+FACTORS = random.integers(0, 1 << 63, LONG_SAMPLES, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
+PLACES = random.integers(0, 1 << 63, LONG_SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+HASHES_AT_ONCE = 1 << 18
 
 SIGNATURE = "struct<class: binary, n_shingles: bigint, bands: array<bigint>, sketch: array<bigint>>"
 
@@ -66,17 +70,27 @@ def shingles(text: bytes | None) -> np.ndarray:
     return np.unique(mixed(total))
 
 
+def minhash_samples(found: np.ndarray, count: int) -> np.ndarray:
+    """The least shingle hash under each of the first ``count`` hash functions, told apart by function."""
+    least, step = np.full(count, np.iinfo(np.uint64).max), HASHES_AT_ONCE // count
+    for at in range(0, len(found), step):
+        np.minimum(least, ((found[at : at + step] ^ MASKS[:count]) * FACTORS[:count]).min(axis=1), out=least)
+    return mixed(least * PLACES[:count])
+
+
+def odd_sketch(samples: np.ndarray, longs: int) -> np.ndarray:
+    """A bitmap in which each sample flips one bit."""
+    bits = np.bincount((samples % np.uint64(64 * longs)).astype(np.int64), minlength=64 * longs) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def signature(text: bytes | None) -> dict:
     found = shingles(text)
     if not len(found):
         return {"class": None, "n_shingles": 0, "bands": None, "sketch": None}
-    least = np.full(BANDS * BAND_ROWS, np.iinfo(np.uint64).max)
-    for at in range(0, len(found), SHINGLES_AT_ONCE):
-        np.minimum(least, ((found[at : at + SHINGLES_AT_ONCE] ^ MASKS) * FACTORS).min(axis=1), out=least)
-    samples = mixed(least * PLACES)
+    samples = minhash_samples(found, BANDS * BAND_ROWS)
     bands = mixed(samples.reshape(BANDS, BAND_ROWS).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-    bits = np.bincount((samples % np.uint64(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
-    sketch = np.packbits(bits.astype(np.uint8)).view(np.int64)
+    sketch = odd_sketch(samples, SKETCH_LONGS)
     return {"class": xxhash.xxh3_128_digest(found.tobytes()), "n_shingles": len(found), "bands": bands.view(np.int64), "sketch": sketch}
 
 
@@ -89,6 +103,11 @@ def shingle_lists(texts: pa.Array) -> pa.Array:
     return pa.array([shingles(text.as_py()).view(np.int64) for text in texts], pa.list_(pa.int64()))
 
 
+def long_sketches(texts: pa.Array) -> pa.Array:
+    sketches = [odd_sketch(minhash_samples(shingles(text.as_py()), LONG_SAMPLES), LONG_SKETCH_LONGS) for text in texts]
+    return pa.array(sketches, pa.list_(pa.int64()))
+
+
 def similar(first: pa.Array, second: pa.Array) -> pa.Array:
     """Whether the full shingle sets of two texts are similar enough."""
     recent = lru_cache(maxsize=16)(shingles)  # neighbouring pairs often share a text
@@ -106,6 +125,11 @@ def different_bits(first: str, second: str) -> Column:
     return sum((F.bit_count(F.col(first)[i].bitwiseXOR(F.col(second)[i])) for i in range(SKETCH_LONGS)), start=F.lit(0))
 
 
+def different_long_bits(first: str, second: str) -> Column:
+    changes = F.zip_with(first, second, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return F.aggregate(changes, F.lit(0), lambda total, change: total + change)
+
+
 def may_link() -> Column:
     """Whether two classes could be similar enough, given what each shares with any other.
 
@@ -154,27 +178,32 @@ class Candidates:
 
         In a group of changed copies that is the one nearest to the original.
         """
-        members = self.limited_members().drop("sketch", "bands")
+        members = self.limited_members().drop("sketch", "bands", "long_sketch")
         order = F.struct(F.col("size") - F.col("shared"), "node")
         pivots = members.groupBy("band").agg(F.min_by(F.struct("node", "root", "size", "shared"), order).alias("_pivot"))
         pivots = pivots.select("band", *[F.col(f"_pivot.{name}").alias(f"_{name}") for name in ("node", "root", "size", "shared")])
         return members.join(pivots, "band").where((F.col("root") != F.col("_root")) & may_link()).select(F.col("node").alias("a"), F.col("_node").alias("b"))
 
     def shared_shingles(self, members: DataFrame) -> DataFrame:
-        """(node, size, shared, sketch, bands): how many of its shingles a class has in common with any other open class."""
+        """How many of its shingles a class has in common with any other open class.
+
+        Classes that share too few to be linked with anyone are left out; the
+        others get a long sketch.
+        """
         texts = self.texts.join(members.select("node").distinct(), "node")
         each = texts.select("node", F.explode(F.arrow_udf(shingle_lists, "array<long>")("text")).alias("shingle"))
         single = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("_count"), F.min("node").alias("node")).where("_count = 1")
         own = single.groupBy("node").agg(F.count(F.lit(1)).alias("_own"))
-        counted = self.texts.join(own, "node", "left").withColumn("shared", F.col("n_shingles") - F.coalesce("_own", F.lit(0)))
-        return counted.select("node", F.col("n_shingles").alias("size"), "shared", "sketch", "bands")
+        counted = texts.join(own, "node", "left").withColumn("shared", F.col("n_shingles") - F.coalesce("_own", F.lit(0)))
+        able = stored(counted.withColumnRenamed("n_shingles", "size").where(f"100 * shared >= {MIN_PERCENT} * size"), "linkable-texts")
+        return able.select("node", "size", "shared", "sketch", "bands", F.arrow_udf(long_sketches, "array<long>")("text").alias("long_sketch"))
 
     def limited_members(self) -> DataFrame:
         """Open members that share enough shingles to be linked with anyone."""
         members = self.open_members()
         if self.limits is None:
             self.limits = stored(self.shared_shingles(members), "shared-shingles")
-        return members.join(self.limits, "node").where(f"100 * shared >= {MIN_PERCENT} * size")
+        return members.join(self.limits, "node")
 
     def crossing_pairs(self) -> DataFrame:
         """All classes of a band key outside its largest component, with those of other components.
@@ -188,7 +217,8 @@ class Candidates:
         others = others.select("band", *[F.col(name).alias(f"_{name}") for name in members.columns if name != "band"])
         near = may_link() & (different_bits("sketch", "_sketch") <= MAX_DIFFERENT_BITS)
         once = F.array_min(F.array_intersect("bands", "_bands")) == F.col("band")
-        return others.join(members, "band").where((F.col("root") != F.col("_root")) & near & once).select(F.col("_node").alias("a"), F.col("node").alias("b"))
+        near_at_length = different_long_bits("long_sketch", "_long_sketch") <= MAX_DIFFERENT_LONG_BITS
+        return others.join(members, "band").where((F.col("root") != F.col("_root")) & near & once & near_at_length).select(F.col("_node").alias("a"), F.col("node").alias("b"))
 
     def compare(self, pairs: DataFrame) -> None:
         """Check new pairs, and join the components that they link."""
