@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from functools import lru_cache
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
@@ -27,6 +27,13 @@ def vocabulary_path(name: str = WORD_VOCABULARY, folder: str | None = None) -> s
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def byte_symbols() -> list[str]:
+    """The character that stands for each byte: itself if it prints, else the next from code point 256."""
+    prints = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256, 512))
+    return [chr(byte if byte in prints else next(others)) for byte in range(256)]
+
+
 class WordIds(dict):
     """Ids of a word (UTF-8 bytes without white space) as little-endian 32-bit integers.
 
@@ -41,16 +48,18 @@ class WordIds(dict):
         super().__init__()
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
-        split, byte_level = settings["pre_tokenizer"]["pretokenizers"]
-        self.pattern = regex.compile(split["pattern"]["Regex"])
-        self.special = tuple(token["content"] for token in settings["added_tokens"])
+        self.pattern = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.special = regex.compile("|".join(regex.escape(token["content"]) for token in settings["added_tokens"]) or r"(?!)")
+        self.symbols = dict(enumerate(byte_symbols()))
         self.whole = Tokenizer.from_file(path)
-        self.bare = Tokenizer.from_str(json.dumps(settings | {"normalizer": None, "pre_tokenizer": byte_level, "added_tokens": []}))
+        self.merge = self.whole.model.tokenize
         self.pieces: dict[str, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        if PLAIN.fullmatch(text) and not any(token in text for token in self.special):
+        if word.isalpha() and not self.special.search(text):
+            ids = self.piece(text.lower())
+        elif PLAIN.fullmatch(text) and not self.special.search(text):
             ids = b"".join(map(self.piece, self.pattern.findall(text.lower())))
         else:
             ids = packed(self.whole.encode(text, add_special_tokens=False).ids)
@@ -63,7 +72,8 @@ class WordIds(dict):
     def piece(self, text: str) -> bytes:
         ids = self.pieces.get(text)
         if ids is None:
-            ids = packed(self.bare.encode(text, add_special_tokens=False).ids)
+            letters = text if text.isascii() else text.encode().decode("latin-1").translate(self.symbols)
+            ids = packed([token.id for token in self.merge(letters)])
             if len(text) <= LONGEST_HELD:
                 if len(self.pieces) >= PIECES_HELD:
                     self.pieces.clear()
@@ -76,7 +86,7 @@ class WordIds(dict):
 
 
 def packed(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
+    return array("I", ids).tobytes()
 
 
 @lru_cache(maxsize=1)

@@ -17,20 +17,13 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbpulse.llm.encoding import LONGEST_HELD, PIECES_HELD, PLAIN, WORDS_HELD, vocabulary_path
+from dbpulse.llm.encoding import LONGEST_HELD, PIECES_HELD, PLAIN, WORDS_HELD, byte_symbols, vocabulary_path
 from dbpulse.llm.storage import read_table
 from dbpulse.llm.workers import share_package
 
 SPACE = regex.compile(r"\s+")
 
 
-def byte_symbols() -> list[str]:
-    """The character that stands for each byte: itself if it prints, else the next from code point 256."""
-    prints = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(256, 512))
-    return [chr(byte if byte in prints else next(others)) for byte in range(256)]
-
-
 class WordCounts(dict):
     """Tokens in a word (UTF-8 bytes without ASCII white space).
 
