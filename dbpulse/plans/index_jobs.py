@@ -33,7 +33,6 @@ from dbpulse.streaming.arrivals import anti_null_safe, semi_null_safe
 
 LOG_PARTITION = "capture_date"
 POLL = ["server_id", "captured_at"]
-DELIVERY = [*POLL, "landed_at"]
 EPOCH = ["server_id", "started_at"]
 COLLECTED_SCHEMA = T.StructType([
     T.StructField("server_id", T.StringType()),
@@ -89,11 +88,11 @@ class IndexWarehouse:
         return self._batches(self.collected_root, COLLECTED_SCHEMA)
 
     def _land(self, cat: Captures, run: int) -> None:
-        """Append the rows of table deliveries (one table of one poll, landed together) not landed before."""
+        """Append the rows not landed before, compared whole: exports may share out the rows of one poll."""
         for table in INDEX_TABLES:
-            root = f"{self.raw_root}/{table}"
-            before = store.read_batches(self.spark, root, CAPTURE_TABLES[table]).select(*DELIVERY).distinct()
-            store.write_batch(anti_null_safe(cat.raw(table), before, DELIVERY), root, run)
+            root, rows = f"{self.raw_root}/{table}", cat.raw(table)
+            before = semi_null_safe(store.read_batches(self.spark, root, CAPTURE_TABLES[table]), rows, POLL)
+            store.write_batch(anti_null_safe(rows, before, CAPTURE_TABLES[table].fieldNames()), root, run)
 
     def _open_polls(self, types: list[str], databases: list[str] | None) -> DataFrame:
         """Polls with rows that landed after they were last collected for this scope."""

@@ -66,6 +66,14 @@ def test_late_tables_complete_their_polls(spark, sf_tiny, whole, tmp_path):
     assert spark_rows(wh.merge(Captures(spark, frames=early))) == whole
 
 
+def test_exports_may_share_out_the_rows_of_a_poll(spark, sf_tiny, whole, tmp_path):
+    wh = index_jobs.IndexWarehouse(spark, str(tmp_path / "wh"))
+    cat = load_captures(spark, sf_tiny)
+    half = {table: cat.raw(table).where(F.xxhash64(*cat.raw(table).columns) % 2 == 0) for table in INDEX_TABLES}
+    wh.merge(Captures(spark, frames=half))
+    assert spark_rows(wh.merge(cat)) == whole
+
+
 def test_narrow_collections_do_not_block_wide_ones(spark, sf_tiny, whole, tmp_path):
     wh = str(tmp_path / "wh")
     narrow = index_jobs.collect_index_metrics(spark, sf_tiny, wh, selector="CLUSTERED")
