@@ -38,8 +38,7 @@ NOTICES = (
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
 )
 # Every template has one of these, in lower case.
-MARKERS = ("licen", "permission", "redistribution", "public domain")
-MARKER = re.compile("|".join(MARKERS))
+MARKER = re.compile(r"licen|permission|redistribution|public\W+domain")
 WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
 REACH = max(len(wording) for _, wording in NOTICES) + 40
 CANDIDATES = 4
@@ -67,17 +66,19 @@ class Templates:
         lower = (text or "").lower()
         # Lower case may change the length of a few letters; then places are sought in the text itself.
         lower = lower if len(lower) == len(text or "") else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-        found, at = [], 0
-        if not any(marker in lower for marker in MARKERS):
-            return found
+        found, at, done = [], 0, 0
         while marker := MARKER.search(lower, at):
-            start = max(at, marker.start() - REACH, lower.rfind("\n", at, marker.start()) + 1)
-            notice = self.best(text[start : marker.end() + REACH], start)
-            if notice:
-                found.append(notice)
-            at = max(marker.end(), notice["end"] if notice else 0)
+            notices = self.within(text, max(done, marker.start() - REACH), marker.end() + REACH)
+            found += notices
+            done = notices[-1]["end"] if notices else done
+            at = done if notices else marker.end()
         return found
 
+    def within(self, text: str, start: int, end: int) -> list[dict]:
+        """The best notice of a block."""
+        notice = self.best(text[start:end], start)
+        return [notice] if notice else []
+
     def best(self, block: str, start: int) -> dict | None:
         """The template with the largest saving whose wording the block holds."""
         content, words = block.encode("utf-8", "replace"), words_of(block)
@@ -101,6 +102,9 @@ def wording_difference(template: list[str], words: list[tuple[str, int, int]]) -
     matches = [m for m in SequenceMatcher(None, template, [word for word, _, _ in words], autojunk=False).get_matching_blocks() if m.size]
     if not matches:
         return None
+    # Single words of the template may also stand far from the notice: keep the run of matches that differs least.
+    runs = [matches[i:j] for i in range(len(matches)) for j in range(i + 1, len(matches) + 1)]
+    matches = min(runs, key=lambda run: run[-1].b + run[-1].size - run[0].b - 2 * sum(m.size for m in run))
     kept = {m.a + i for m in matches for i in range(m.size)}
     places = [m.b + i for m in matches for i in range(m.size)]
     missing = [word for place, word in enumerate(template) if place not in kept]

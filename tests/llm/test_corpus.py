@@ -233,6 +233,15 @@ def test_license_notices(spark):
     assert text[found[0].start : found[0].end].startswith("This work is licensed")
 
 
+@pytest.mark.parametrize(("text", "licenses"), [
+    ("Released under the\nMIT License.", ["MIT"]),
+    (" * This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.", ["MPL-2.0"]),
+    ("Dedicated to the public\ndomain under CC0 1.0.", ["CC0-1.0"]),
+])
+def test_wrapped_and_neighbouring_notices(text, licenses):
+    assert [notice["license"] for notice in license_scan.templates().find(text)] == licenses
+
+
 @pytest.mark.parametrize("words_per_pass", [200_000, 5])
 def test_benchmark_passages(spark, docs, monkeypatch, words_per_pass):
     monkeypatch.setattr(decontaminate, "WORDS_PER_PASS", words_per_pass)
