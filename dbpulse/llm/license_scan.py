@@ -75,9 +75,9 @@ class Templates:
         return found
 
     def within(self, text: str, start: int, end: int) -> list[dict]:
-        """The best notice of a block."""
+        """The best notice of a block, after those that stand before it."""
         notice = self.best(text[start:end], start)
-        return [notice] if notice else []
+        return [*self.within(text, start, notice["start"]), notice] if notice else []
 
     def best(self, block: str, start: int) -> dict | None:
         """The template with the largest saving whose wording the block holds."""

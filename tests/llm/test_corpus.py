@@ -237,6 +237,7 @@ def test_license_notices(spark):
     ("Released under the\nMIT License.", ["MIT"]),
     (" * This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.", ["MPL-2.0"]),
     ("Dedicated to the public\ndomain under CC0 1.0.", ["CC0-1.0"]),
+    ("Released under the MIT License.\nLicensed under the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),
 ])
 def test_wrapped_and_neighbouring_notices(text, licenses):
     assert [notice["license"] for notice in license_scan.templates().find(text)] == licenses
