@@ -9,7 +9,8 @@ classified in one pass:
   stage removes copies before the shuffle,
 * a row with a null in a column the export promises to fill is quarantined,
 * rows that share a table's identifying columns but differ anywhere else are
-  all quarantined: nothing says which one is right.
+  all quarantined: nothing says which one is right. Rows landed by earlier
+  exports count too; what was kept then stays kept.
 
 Identifying columns start with (server_id, captured_at), so every conflict
 lies within one poll, and classifying a set of polls needs only their rows.
@@ -28,6 +29,7 @@ from dbpulse.plans import store
 from dbpulse.schemas import CAPTURE_TABLES, FILLED, KEYS
 from dbpulse.session import checkpoint_root, work_folder
 from dbpulse.sources.captures import table_path
+from dbpulse.streaming.arrivals import anti_null_safe, semi_null_safe
 
 COPIES = "_copies"
 REASON = "reason"
@@ -46,11 +48,17 @@ def check_schema(spark: SparkSession, path: str, table: str) -> None:
         raise SchemaMismatch(f"{path}: columns {found} do not match the declared {declared}")
 
 
-def classify(rows: DataFrame, table: str) -> DataFrame:
-    """Distinct rows of ``table`` with their copy count and a quarantine reason (null when kept)."""
+def classify(rows: DataFrame, table: str, landed: DataFrame | None = None) -> DataFrame:
+    """Distinct rows of ``table`` with their copy count and a quarantine reason (null when kept).
+
+    Rows also conflict with those of ``landed``, which are not returned.
+    """
     columns = [f.name for f in CAPTURE_TABLES[table].fields]
     distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).cast("bigint").alias(COPIES))
-    variants = distinct.groupBy(*KEYS[table]).agg(F.count(F.lit(1)).alias("_variants"))
+    known = distinct.select(*columns)
+    if landed is not None:
+        known = known.unionByName(landed.select(*columns)).distinct()
+    variants = known.groupBy(*KEYS[table]).agg(F.count(F.lit(1)).alias("_variants"))
     missing = F.coalesce(
         *[F.when(F.col(c).isNull(), F.lit(f"null {c}")) for c in FILLED[table]], F.lit(None).cast("string")
     )
@@ -76,6 +84,12 @@ def counts(classified: DataFrame, table: str) -> DataFrame:
     ).select(F.lit(table).alias("table_name"), "*")
 
 
+def _landed(spark: SparkSession, landing: str, table: str) -> DataFrame | None:
+    """All rows of ``table`` landed so far, kept or quarantined; None before the first."""
+    roots = [root for root in (f"{landing}/{table}/kept", f"{landing}/{table}/quarantine") if store.committed_batches(spark, root)]
+    return reduce(DataFrame.unionByName, [store.read_batches(spark, root, CAPTURE_TABLES[table]) for root in roots]) if roots else None
+
+
 def _append_new(rows: DataFrame, root: str, match: list[str]) -> None:
     """Append rows not already stored under ``root`` as a new batch.
 
@@ -107,14 +121,16 @@ def ingest_capture_exports(
     for table in tables or tuple(CAPTURE_TABLES):
         path = table_path(source, table)
         check_schema(spark, path, table)
-        classified = classify(spark.read.schema(CAPTURE_TABLES[table]).parquet(path), table).checkpoint()
+        classified = classify(spark.read.schema(CAPTURE_TABLES[table]).parquet(path), table, _landed(spark, landing, table))
         columns = [f.name for f in CAPTURE_TABLES[table].fields]
-        identity = [*KEYS[table], "landed_at"]
-        _append_new(classified.filter(F.col(REASON).isNull()).select(*columns), f"{landing}/{table}/kept", identity)
+        kept = store.read_batches(spark, f"{landing}/{table}/kept", CAPTURE_TABLES[table])
+        again = semi_null_safe(classified, kept, columns).withColumn(REASON, F.lit(None).cast("string"))
+        classified = anti_null_safe(classified, kept, columns).unionByName(again).checkpoint()
+        _append_new(classified.filter(F.col(REASON).isNull()).select(*columns), f"{landing}/{table}/kept", columns)
         _append_new(
             classified.filter(F.col(REASON).isNotNull()).select(*columns, COPIES, REASON),
             f"{landing}/{table}/quarantine",
-            identity,
+            columns,
         )
         per_table.append(counts(classified, table))
     return reduce(DataFrame.unionByName, per_table)

@@ -77,3 +77,16 @@ def test_quarantine_hand_built(spark, tmp_path):
     assert reasons == ["conflicting rows for one key", "conflicting rows for one key", "null started_at"]
     kept = store.read_batches(spark, f"{landing}/instance_polls/kept", CAPTURE_TABLES["instance_polls"])
     assert sorted(kept.select(F.col("server_id")).toPandas()["server_id"]) == ["s1", "s2"]
+
+
+def test_a_later_export_that_contradicts_a_landed_row_is_quarantined(spark, tmp_path):
+    import datetime as dt
+
+    d, landing = dt.datetime, str(tmp_path / "landing")
+    # made-up polls: the second export gives another start time for the same poll
+    for name, started, want in (("first", d(2026, 9, 1), (1, 0)), ("second", d(2026, 9, 2), (0, 1)), ("first", d(2026, 9, 1), (1, 0))):
+        rows = [("s1", d(2026, 10, 1, 2), d(2026, 10, 1, 3), started)]
+        spark.createDataFrame(rows, CAPTURE_TABLES["instance_polls"]).write.mode("overwrite").parquet(f"{tmp_path}/{name}/instance_polls.parquet")
+        (r,) = ingest_capture_exports(spark, f"{tmp_path}/{name}", landing, ("instance_polls",)).collect()
+        assert (r.rows_kept, r.rows_quarantined) == want
+    assert len(store.committed_batches(spark, f"{landing}/instance_polls/quarantine")) == 1
