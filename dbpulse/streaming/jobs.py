@@ -167,7 +167,11 @@ def stream_index_usage_deltas(spark: SparkSession, arrivals: str, warehouse: str
 
 
 def _append_file_rows(wh: StreamWarehouse, polls: DataFrame) -> DataFrame:
-    """Append file rows of touched polls not yet stored; return the new rows' files."""
+    """Append file rows of touched polls not yet stored; return all files stored for these polls.
+
+    A batch replayed after a stop has no new rows, but what follows from its
+    files may still be missing.
+    """
     frames = {t: landed(wh.spark, wh.raw, t, polls) for t in FILE_TABLES}
     snap = files.file_snapshot(Captures(wh.spark, frames=frames)).select(*FILE_HISTORY_COLUMNS)
     stored = store.read_batches(wh.spark, wh.path("file_history"), FILE_HISTORY_SCHEMA)
@@ -176,8 +180,9 @@ def _append_file_rows(wh: StreamWarehouse, polls: DataFrame) -> DataFrame:
         store.append_batch(
             fresh.withColumn("capture_date", F.to_date("captured_at")), wh.path("file_history"), ["capture_date"]
         )
-    touched = fresh.select(*FILE).distinct()
-    return touched
+    fresh.unpersist()
+    stored = store.read_batches(wh.spark, wh.path("file_history"), FILE_HISTORY_SCHEMA)
+    return semi_null_safe(stored, polls, POLL).select(*FILE).distinct()
 
 
 def _file_stream(spark: SparkSession, arrivals: str, warehouse: str | None, name: str, after=None) -> StreamWarehouse:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -71,6 +72,24 @@ def test_file_streams_equal_batch(spark, source, tmp_path):
     assert alerts.count() > 0
 
 
+def test_alerts_of_a_stopped_batch_are_made_up_for(spark, source, tmp_path, monkeypatch):
+    arrivals, wh = str(tmp_path / "arrivals"), str(tmp_path / "wh")
+    for table in FILE_TABLES:
+        spark.read.parquet(f"{source}/{table}.parquet").coalesce(1).write.parquet(f"{arrivals}/{table}/arrival=0")
+
+    def stop(*_):
+        raise RuntimeError("stopped before the alerts are written")
+
+    monkeypatch.setattr(jobs.StreamWarehouse, "replace_part", stop)
+    with pytest.raises(StreamingQueryException):
+        jobs.stream_low_free_space_alerts(spark, arrivals, wh, percent=50)
+    monkeypatch.undo()
+    alerts = jobs.stream_low_free_space_alerts(spark, arrivals, wh, percent=50)
+    want = files.free_space_alerts(file_history_of(load_captures(spark, source)), 50)
+    assert spark_rows(alerts) == spark_rows(want, alerts.columns)
+    assert alerts.count() > 0
+
+
 def test_restart_stream_equals_batch(spark, source, tmp_path):
     arrivals = str(tmp_path / "arrivals")
     stage(spark, source, arrivals, ("instance_polls",), 4)
