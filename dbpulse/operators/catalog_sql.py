@@ -12,6 +12,7 @@ from dbpulse.operators.snapshot_sql import (
     FIRST_PARTITION_CTE,
     GENERATION_CTES,
     OPTIONS_SQL,
+    SCRIPTABLE_SQL,
     TIME_COLUMNS,
     USAGE_COLUMNS,
     _dec,
@@ -81,9 +82,8 @@ wide AS (
     AND fp.object_id = i.object_id AND fp.index_id = i.index_id
   LEFT JOIN fg f ON f.server_id = i.server_id AND f.captured_at = i.captured_at AND f.database_id = i.database_id
     AND f.data_space_id = i.data_space_id
-),
-s AS (SELECT server_id, captured_at, database_id, object_id, index_id, {CREATE_SQL} AS create_statement FROM wide)
-SELECT * FROM s WHERE create_statement IS NOT NULL
+)
+SELECT server_id, captured_at, database_id, object_id, index_id, {CREATE_SQL} AS create_statement FROM wide WHERE {SCRIPTABLE_SQL}
 """
 
 INDEX_DROP_SCRIPTS_SQL = f"""

@@ -106,8 +106,9 @@ def rarely_used_indexes(history: DataFrame, instance_polls: DataFrame, ratio: fl
     The comparison is exact decimal arithmetic (strict).
     """
     r = F.lit(Decimal(str(ratio)))
-    updates = F.col("user_updates").cast("decimal(38,0)")
-    cond = (reads().cast("decimal(38,0)") < r * updates) | (reads() == 0)
+    # A 64-bit count has 19 digits, which leaves room for 18 of the ratio.
+    updates = F.col("user_updates").cast("decimal(19,0)")
+    cond = (reads().cast("decimal(19,0)") < r * updates) | (reads() == 0)
     return eligible_for_drop(history, instance_polls).filter(cond).select(
         *KEY_HEAD, *NAMES, *USER_COUNTERS, *USER_TIMES, "rows", "index_size_mb",
         "index_metrics_checks", "date_initially_checked", "date_last_checked", "started_at", "drop_statement",

@@ -132,7 +132,7 @@ _IDENTITY = (
 BY_DATABASE_CTE = f"""
 u AS (SELECT DISTINCT ON ({_IDENTITY}) * FROM ca ORDER BY {_IDENTITY}, date_last_checked DESC),
 counted AS (
-  SELECT server_id, database_id, max(database_name) AS database_name, CAST(count(*) AS BIGINT) AS indexes,
+  SELECT server_id, database_id, arg_max(database_name, (date_last_checked, database_name)) AS database_name, CAST(count(*) AS BIGINT) AS indexes,
     CAST(sum(user_seeks + user_scans + user_lookups) AS BIGINT) AS reads,
     CAST(sum(user_updates) AS BIGINT) AS updates
   FROM u GROUP BY 1, 2

@@ -132,6 +132,19 @@ def attach_script_inputs(
     )
 
 
+def is_scriptable() -> Column:
+    """Whether an index row with its script inputs gets a CREATE statement."""
+    return (
+        ~F.col("index_type").isin(*UNSCRIPTED_TYPES)
+        & ~F.coalesce(F.col("is_hypothetical"), F.lit(False))
+        & F.coalesce(F.col("is_user_table"), F.lit(False))
+        & ~F.coalesce(F.col("is_ms_shipped"), F.lit(True))
+        & (F.col("table_name") != "sysdiagrams")
+        & F.coalesce(F.col("has_partition"), F.lit(False))
+        & F.col("filegroup_name").isNotNull()
+    )
+
+
 def create_statement() -> Column:
     """The guarded single-line CREATE INDEX statement, or null when not scriptable."""
     s, t, i = F.col("schema_name"), F.col("table_name"), F.col("index_name")
@@ -172,16 +185,7 @@ def create_statement() -> Column:
         sql_literal(F.concat_ws(".", s, t, i)),
         F.lit("' END;"),
     )
-    scriptable = (
-        ~F.col("index_type").isin(*UNSCRIPTED_TYPES)
-        & ~F.coalesce(F.col("is_hypothetical"), F.lit(False))
-        & F.coalesce(F.col("is_user_table"), F.lit(False))
-        & ~F.coalesce(F.col("is_ms_shipped"), F.lit(True))
-        & (F.col("table_name") != "sysdiagrams")
-        & F.coalesce(F.col("has_partition"), F.lit(False))
-        & F.col("filegroup_name").isNotNull()
-    )
-    return F.when(scriptable, text)
+    return F.when(is_scriptable(), text)
 
 
 def drop_statement() -> Column:
@@ -211,7 +215,7 @@ def index_create_scripts(
     partition_list: DataFrame,
     filegroup_list: DataFrame,
 ) -> DataFrame:
-    """One CREATE statement per scriptable index at each capture."""
+    """One CREATE statement per scriptable index at each capture; null where a part of its text is null."""
     candidates = index_list.filter(
         ~F.col("index_type").isin(*UNSCRIPTED_TYPES) & ~F.coalesce(F.col("is_hypothetical"), F.lit(False))
     ).join(
@@ -222,9 +226,7 @@ def index_create_scripts(
         "inner",
     )
     scripted = attach_script_inputs(candidates, index_column_list, partition_list, filegroup_list)
-    return scripted.select(*INDEX, create_statement().alias("create_statement")).filter(
-        F.col("create_statement").isNotNull()
-    )
+    return scripted.where(is_scriptable()).select(*INDEX, create_statement().alias("create_statement"))
 
 
 def index_drop_scripts(index_list: DataFrame, object_list: DataFrame, database_list: DataFrame) -> DataFrame:

@@ -94,10 +94,12 @@ OPTIONS_SQL = f"""(CASE WHEN index_type IN ('CLUSTERED COLUMNSTORE','NONCLUSTERE
        || 'SORT_IN_TEMPDB = ON, FILLFACTOR = ' || CAST(CASE WHEN fill_factor = 0 THEN 100 ELSE fill_factor END AS VARCHAR)
   END)"""
 
-CREATE_SQL = f"""(CASE WHEN index_type NOT IN ('HEAP','XML','SPATIAL')
+SCRIPTABLE_SQL = """index_type NOT IN ('HEAP','XML','SPATIAL')
       AND NOT coalesce(is_hypothetical, false) AND coalesce(is_user_table, false)
       AND NOT coalesce(is_ms_shipped, true) AND table_name <> 'sysdiagrams'
-      AND has_partition AND filegroup_name IS NOT NULL
+      AND has_partition AND filegroup_name IS NOT NULL"""
+
+CREATE_SQL = f"""(CASE WHEN {SCRIPTABLE_SQL}
   THEN 'IF NOT EXISTS (SELECT * FROM sys.indexes WHERE object_id = OBJECT_ID('''
        || {_lit(_q('schema_name') + " || '.' || " + _q('table_name'))}
        || ''') AND name = ''' || {_lit('index_name')} || ''') BEGIN CREATE '

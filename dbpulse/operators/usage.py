@@ -170,10 +170,11 @@ def index_usage_by_database(history: DataFrame, instance_polls: DataFrame) -> Da
     usage = current_index_usage(history, instance_polls).groupBy(*INDEX_IDENTITY).agg(
         F.max_by(
             F.struct("user_seeks", "user_scans", "user_lookups", "user_updates"), F.col("date_last_checked")
-        ).alias("c")
-    ).select(*INDEX_IDENTITY, "c.*")
+        ).alias("c"),
+        F.max("date_last_checked").alias("last_seen"),
+    ).select(*INDEX_IDENTITY, "last_seen", "c.*")
     counted = usage.groupBy(*db).agg(
-        F.max("database_name").alias("database_name"),
+        F.max_by("database_name", F.struct("last_seen", "database_name")).alias("database_name"),
         F.count(F.lit(1)).cast("bigint").alias("indexes"),
         F.sum(reads()).cast("bigint").alias("reads"),
         F.sum("user_updates").cast("bigint").alias("updates"),
@@ -342,8 +343,3 @@ def index_usage_profiles(deltas: DataFrame) -> DataFrame:
         *INDEX_ID, "captures", "total_reads", "total_updates", "read_captures",
         share.alias("read_share"), variation.alias("read_variation"), profile.alias("profile"),
     )
-
-
-def usage_profile_summary(profiles: DataFrame) -> DataFrame:
-    """Indexes per server and profile, for a fleet-wide view."""
-    return profiles.groupBy("server_id", "profile").agg(F.count(F.lit(1)).cast("bigint").alias("indexes"))

@@ -15,35 +15,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbpulse.operators import files, forecast
-from dbpulse.plans import store
-from dbpulse.schemas import FILE_HISTORY_COLUMNS, FILE_HISTORY_SCHEMA
+from dbpulse.plans.warehouse import FileWarehouse
+from dbpulse.schemas import FILE_HISTORY_COLUMNS
 from dbpulse.session import work_folder
 from dbpulse.sources.captures import Captures, capture_midpoint, latest_capture, load_captures
 
-HISTORY_PARTITION = "capture_date"
-
 
 def file_history_of(cat: Captures, databases: Iterable[str] | None = None) -> DataFrame:
     """File history of every capture in ``cat``, computed in-plan."""
     return files.file_snapshot(cat, databases).select(*FILE_HISTORY_COLUMNS)
 
 
-class FileWarehouse:
-    """Append-only file history stored as committed batches under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.history_root = f"{root.rstrip('/')}/file_history"
-
-    def history(self) -> DataFrame:
-        return store.read_batches(self.spark, self.history_root, FILE_HISTORY_SCHEMA)
-
-    def append(self, snapshot: DataFrame) -> DataFrame:
-        rows = files.append_file_history(self.history(), snapshot)
-        store.append_batch(
-            rows.withColumn(HISTORY_PARTITION, F.to_date("captured_at")), self.history_root, [HISTORY_PARTITION]
-        )
-        return self.history()
+def _history(spark: SparkSession, source: str, warehouse: str | None) -> DataFrame:
+    """The stored file history of ``warehouse`` when given, else that of the export folder."""
+    return file_history_of(load_captures(spark, source)) if warehouse is None else FileWarehouse(spark, warehouse).history()
 
 
 def collect_file_metrics(
@@ -51,7 +36,7 @@ def collect_file_metrics(
 ) -> DataFrame:
     """Append every capture's file space rows to stored file history; returns the history."""
     wh = FileWarehouse(spark, warehouse or work_folder(spark, "file-warehouse"))
-    return wh.append(files.file_snapshot(load_captures(spark, source), databases))
+    return wh.collect(load_captures(spark, source), databases)
 
 
 def collect_file_metrics_one_database(
@@ -64,17 +49,11 @@ def collect_file_metrics_one_database(
 def append_file_history(
     spark: SparkSession, source: str, cutoff: dt.datetime | Column | None = None, warehouse: str | None = None
 ) -> DataFrame:
-    """History from captures before ``cutoff``, then the later captures appended.
-
-    The later batch is appended twice to show that repeats add nothing. The
-    cutoff defaults to the midpoint of the polled span.
-    """
+    """History from captures before ``cutoff`` (by default the midpoint of the polled span), then the later ones appended."""
     wh = FileWarehouse(spark, warehouse or work_folder(spark, "file-warehouse"))
     cut = cutoff if cutoff is not None else capture_midpoint(load_captures(spark, source))
-    wh.append(files.file_snapshot(load_captures(spark, source, before=cut)))
-    later = files.file_snapshot(load_captures(spark, source, since=cut))
-    wh.append(later)
-    return wh.append(later)
+    wh.collect(load_captures(spark, source, before=cut))
+    return wh.collect(load_captures(spark, source, since=cut))
 
 
 def file_space(spark: SparkSession, source: str) -> DataFrame:
@@ -89,50 +68,50 @@ def file_snapshot(spark: SparkSession, source: str) -> DataFrame:
     return files.file_snapshot(load_captures(spark, source))
 
 
-def current_file_sizes(spark: SparkSession, source: str) -> DataFrame:
-    return files.current_file_sizes(file_history_of(load_captures(spark, source)))
+def current_file_sizes(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    return files.current_file_sizes(_history(spark, source, warehouse))
 
 
-def file_growth(spark: SparkSession, source: str) -> DataFrame:
-    return files.file_growth(file_history_of(load_captures(spark, source)))
+def file_growth(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    return files.file_growth(_history(spark, source, warehouse))
 
 
-def low_free_space_files(spark: SparkSession, source: str, percent: float = 10) -> DataFrame:
-    return files.low_free_space_files(file_history_of(load_captures(spark, source)), percent)
+def low_free_space_files(spark: SparkSession, source: str, percent: float = 10, warehouse: str | None = None) -> DataFrame:
+    return files.low_free_space_files(_history(spark, source, warehouse), percent)
 
 
-def file_capacity_forecast(spark: SparkSession, source: str, as_of: dt.datetime | Column | None = None, days: int = 30) -> DataFrame:
+def file_capacity_forecast(spark: SparkSession, source: str, as_of: dt.datetime | Column | None = None, days: int = 30, warehouse: str | None = None) -> DataFrame:
     cat = load_captures(spark, source)
-    return files.file_capacity_forecast(file_history_of(cat), as_of if as_of is not None else latest_capture(cat), days)
+    return files.file_capacity_forecast(_history(spark, source, warehouse), as_of if as_of is not None else latest_capture(cat), days)
 
 
-def database_space_history(spark: SparkSession, source: str) -> DataFrame:
-    return files.database_space_history(file_history_of(load_captures(spark, source)))
+def database_space_history(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    return files.database_space_history(_history(spark, source, warehouse))
 
 
-def volume_space_summary(spark: SparkSession, source: str) -> DataFrame:
-    return files.volume_space_summary(file_history_of(load_captures(spark, source)))
+def volume_space_summary(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    return files.volume_space_summary(_history(spark, source, warehouse))
 
 
-def autogrowth_setting_changes(spark: SparkSession, source: str) -> DataFrame:
-    return files.autogrowth_setting_changes(file_history_of(load_captures(spark, source)))
+def autogrowth_setting_changes(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    return files.autogrowth_setting_changes(_history(spark, source, warehouse))
 
 
 def autogrowth_events(
-    spark: SparkSession, source: str, start: dt.datetime | Column | None = None, end: dt.datetime | Column | None = None
+    spark: SparkSession, source: str, start: dt.datetime | Column | None = None, end: dt.datetime | Column | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """Growth events per file in [start, end]; defaults to the last 30 days of captures."""
     cat = load_captures(spark, source)
     last = end if end is not None else latest_capture(cat)
     first = start if start is not None else last - F.make_dt_interval(F.lit(30))
-    return files.autogrowth_events(file_history_of(cat), first, last)
+    return files.autogrowth_events(_history(spark, source, warehouse), first, last)
 
 
 def database_capacity_forecast(
-    spark: SparkSession, source: str, as_of: dt.datetime | Column | None = None, days: int = 30
+    spark: SparkSession, source: str, as_of: dt.datetime | Column | None = None, days: int = 30, warehouse: str | None = None
 ) -> DataFrame:
     cat = load_captures(spark, source)
-    return files.database_capacity_forecast(file_history_of(cat), as_of if as_of is not None else latest_capture(cat), days)
+    return files.database_capacity_forecast(_history(spark, source, warehouse), as_of if as_of is not None else latest_capture(cat), days)
 
 
 def file_path_mismatches(spark: SparkSession, source: str) -> DataFrame:
@@ -140,11 +119,11 @@ def file_path_mismatches(spark: SparkSession, source: str) -> DataFrame:
     return files.file_path_mismatches(cat.database_file_stats, cat.master_file_paths)
 
 
-def file_growth_learned_forecast(spark: SparkSession, source: str, horizon_days: int = 28) -> DataFrame:
+def file_growth_learned_forecast(spark: SparkSession, source: str, horizon_days: int = 28, warehouse: str | None = None) -> DataFrame:
     """Daily used-space forecast per file, trend plus weekday pattern, four weeks ahead."""
-    return forecast.file_growth_learned_forecast(file_history_of(load_captures(spark, source)), horizon_days)
+    return forecast.file_growth_learned_forecast(_history(spark, source, warehouse), horizon_days)
 
 
-def free_space_alerts(spark: SparkSession, source: str, percent: float = 10) -> DataFrame:
+def free_space_alerts(spark: SparkSession, source: str, percent: float = 10, warehouse: str | None = None) -> DataFrame:
     """Each capture where a file's percent free fell below ``percent``."""
-    return files.free_space_alerts(file_history_of(load_captures(spark, source)), percent)
+    return files.free_space_alerts(_history(spark, source, warehouse), percent)

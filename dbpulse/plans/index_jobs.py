@@ -14,138 +14,27 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from dbpulse.functions.selector import resolve_index_types
 from dbpulse.operators import history as hist
 from dbpulse.operators import reports
 from dbpulse.operators.snapshot import index_identity, index_snapshot
-from dbpulse.plans import store
-from dbpulse.plans.stored_schemas import INDEX_SNAPSHOT_SCHEMA
-from dbpulse.schemas import CAPTURE_TABLES, INDEX_HISTORY_COLUMNS, INDEX_SNAPSHOT_COLUMNS, INDEX_TABLES
+from dbpulse.plans.warehouse import IndexWarehouse
+from dbpulse.schemas import INDEX_HISTORY_COLUMNS, INDEX_SNAPSHOT_COLUMNS
 from dbpulse.session import work_folder
 from dbpulse.sources.captures import Captures, capture_midpoint, latest_capture, load_captures
-from dbpulse.streaming.arrivals import anti_null_safe, semi_null_safe
 
-LOG_PARTITION = "capture_date"
-POLL = ["server_id", "captured_at"]
-EPOCH = ["server_id", "started_at"]
-COLLECTED_SCHEMA = T.StructType([
-    T.StructField("server_id", T.StringType()),
-    T.StructField("captured_at", T.TimestampNTZType()),
-    T.StructField("index_types", T.ArrayType(T.StringType())),
-    T.StructField("databases", T.ArrayType(T.StringType())),
-])
+def captures_of(spark: SparkSession, source: str, warehouse: str | None = None) -> Captures:
+    """The capture tables landed in ``warehouse`` when given, else those of the export folder."""
+    return load_captures(spark, source) if warehouse is None else IndexWarehouse(spark, warehouse).captures()
 
 
-def history_of(cat: Captures, selector: str | None = "ALL", databases: Iterable[str] | None = None) -> DataFrame:
-    """Index history of every capture in ``cat``, computed in-plan."""
-    return hist.fold_index_history(index_snapshot(cat, selector, databases))
-
-
-class IndexWarehouse:
-    """Landed capture rows, snapshot log and versioned history under one root folder.
-
-    A collection is a numbered run. It first lands the rows it has not seen, then
-    logs the snapshot rows of the polls they complete, and last writes the history
-    version of its number. Each step starts from what the steps before have
-    committed, so a run that was stopped is made up for by the next one.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.raw_root = f"{self.root}/raw"
-        self.log_root = f"{self.root}/index_snapshot_log"
-        self.collected_root = f"{self.root}/collected_polls"
-        self.history_root = f"{self.root}/index_history"
-
-    def snapshot_log(self) -> DataFrame:
-        """The valid snapshot rows: those that no later run has computed again."""
-        log, runs = self._batches(self.log_root, INDEX_SNAPSHOT_SCHEMA), self._collected()
-        later = runs.select(*[F.col(c).alias(f"_{c}") for c in runs.columns])
-        replaced = (
-            log.server_id.eqNullSafe(F.col("_server_id"))
-            & log.captured_at.eqNullSafe(F.col("_captured_at"))
-            & (F.col("_batch") > log.batch)
-            & F.array_contains("_index_types", log.index_type)
-            & (F.col("_databases").isNull() | F.array_contains("_databases", log.database_name))
-        )
-        return log.join(later, replaced, "left_anti")
-
-    def history(self) -> DataFrame | None:
-        return store.read_latest(self.spark, self.history_root)
-
-    def _batches(self, root: str, schema: T.StructType) -> DataFrame:
-        return store.read_batches(self.spark, root, T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())]))
-
-    def _collected(self) -> DataFrame:
-        """Which polls each run computed, and for which index types and databases."""
-        return self._batches(self.collected_root, COLLECTED_SCHEMA)
-
-    def _land(self, cat: Captures, run: int) -> None:
-        """Append the rows not landed before, compared whole: exports may share out the rows of one poll."""
-        for table in INDEX_TABLES:
-            root, rows = f"{self.raw_root}/{table}", cat.raw(table)
-            before = semi_null_safe(store.read_batches(self.spark, root, CAPTURE_TABLES[table]), rows, POLL)
-            store.write_batch(anti_null_safe(rows, before, CAPTURE_TABLES[table].fieldNames()), root, run)
-
-    def _open_polls(self, types: list[str], databases: list[str] | None) -> DataFrame:
-        """Polls with rows that landed after they were last collected for this scope."""
-        landed = [self._batches(f"{self.raw_root}/{table}", CAPTURE_TABLES[table]).select(*POLL, "batch") for table in INDEX_TABLES]
-        newest = reduce(DataFrame.unionByName, landed).groupBy(*POLL).agg(F.max("batch").alias("_landed"))
-        wanted = F.lit(None).cast("array<string>") if databases is None else F.array(*map(F.lit, databases)).cast("array<string>")
-        covers = F.size(F.array_except(F.array(*map(F.lit, types)).cast("array<string>"), "index_types")) == 0
-        covers &= F.col("databases").isNull() | (F.size(F.array_except(wanted, "databases")) == 0)
-        done = self._collected().where(covers).groupBy(*POLL).agg(F.max("batch").alias("_done"))
-        done = done.select(*[F.col(c).alias(f"_{c}") for c in POLL], "_done")
-        same_poll = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in POLL])
-        polls = newest.join(done, same_poll, "left")
-        return polls.where("_done IS NULL OR _done < _landed").select(*POLL)
-
-    def merge(self, cat: Captures, selector: str | None = "ALL", databases: Iterable[str] | None = None) -> DataFrame:
-        """Collect the captures of ``cat`` and return the new history version.
-
-        Any order, split or repetition of the captures, and any order of
-        narrower and wider collections, ends in the same history.
-        """
-        types, names = list(resolve_index_types(selector)), None if databases is None else sorted(set(databases))
-        version = store.latest_version(self.spark, self.history_root)
-        run = 1 + max(store.next_number(self.spark, root, kind) - 1 for root, kind in (
-            (self.history_root, "v"), (self.log_root, "batch"), (self.collected_root, "batch"),
-            *((f"{self.raw_root}/{table}", "batch") for table in INDEX_TABLES),
-        ))
-        self._land(cat, run)
-        collected = self._open_polls(types, names).withColumns({
-            "index_types": F.array(*map(F.lit, types)).cast("array<string>"),
-            "databases": F.lit(None).cast("array<string>") if names is None else F.array(*map(F.lit, names)).cast("array<string>"),
-        })
-        polls = self.spark.read.schema(COLLECTED_SCHEMA).parquet(store.write_batch(collected, f"{self.root}/open_polls", run))
-        frames = {
-            table: semi_null_safe(store.read_batches(self.spark, f"{self.raw_root}/{table}", CAPTURE_TABLES[table]), polls, POLL)
-            for table in INDEX_TABLES
-        }
-        rows = index_snapshot(Captures(self.spark, frames=frames), selector, names)
-        store.write_batch(rows.withColumn(LOG_PARTITION, F.to_date("captured_at")), self.log_root, run, [LOG_PARTITION])
-        # Written last: only now do the new rows replace older ones of the same polls.
-        store.write_batch(polls, self.collected_root, run)
-        path = self._fold(version, run)
-        return self.spark.read.parquet(path)
-
-    def _fold(self, version: tuple[int, str] | None, run: int) -> str:
-        """Fold the epochs of all polls collected since ``version`` again; keep its other epochs."""
-        folded = version[0] if version else 0
-        fresh = self._collected().where(F.col("batch") > folded).select(*POLL).distinct()
-        touched = semi_null_safe(self._batches(self.log_root, INDEX_SNAPSHOT_SCHEMA), fresh, POLL).select(*EPOCH).distinct()
-        rows = hist.fold_index_history(semi_null_safe(self.snapshot_log(), touched, EPOCH)).select(*INDEX_HISTORY_COLUMNS)
-        if version:
-            kept = anti_null_safe(self.spark.read.parquet(version[1]), touched, EPOCH)
-            rows = kept.select(*INDEX_HISTORY_COLUMNS).unionByName(rows)
-        return store.write_version(rows, self.history_root, ["server_id", "started_at"], run)
+def history_of(spark: SparkSession, cat: Captures, warehouse: str | None = None) -> DataFrame:
+    """The stored history of ``warehouse`` when given and written, else history built from ``cat``."""
+    stored = None if warehouse is None else IndexWarehouse(spark, warehouse).history()
+    return hist.fold_index_history(index_snapshot(cat)) if stored is None else stored.select(*INDEX_HISTORY_COLUMNS)
 
 
 def collect_index_metrics(
@@ -191,7 +80,7 @@ def index_history_as_of(spark: SparkSession, source: str, as_of: dt.datetime | C
     ``as_of`` defaults to two weeks before the latest capture.
     """
     moment = as_of if as_of is not None else latest_capture(load_captures(spark, source)) - F.make_dt_interval(F.lit(14))
-    return history_of(load_captures(spark, source, until=moment, landed_by=moment))
+    return hist.fold_index_history(index_snapshot(load_captures(spark, source, until=moment, landed_by=moment)))
 
 
 def snapshot(spark: SparkSession, source: str, selector: str | None = "ALL") -> DataFrame:
@@ -203,34 +92,25 @@ def identity(spark: SparkSession, source: str) -> DataFrame:
     return index_identity(index_snapshot(load_captures(spark, source)))
 
 
-def _history(spark: SparkSession, cat: Captures, warehouse: str | None) -> DataFrame:
-    """The stored history of ``warehouse`` when given and written, else history built from ``cat``."""
-    if warehouse is not None:
-        stored = IndexWarehouse(spark, warehouse).history()
-        if stored is not None:
-            return stored.select(*INDEX_HISTORY_COLUMNS)
-    return history_of(cat)
-
-
 def index_totals(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    return reports.index_totals(_history(spark, load_captures(spark, source), warehouse))
+    return reports.index_totals(history_of(spark, captures_of(spark, source, warehouse), warehouse))
 
 
 def current_index_usage(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    cat = load_captures(spark, source)
-    return reports.current_index_usage(_history(spark, cat, warehouse), cat.instance_polls)
+    cat = captures_of(spark, source, warehouse)
+    return reports.current_index_usage(history_of(spark, cat, warehouse), cat.instance_polls)
 
 
 def current_index_details(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    cat = load_captures(spark, source)
-    return reports.current_index_details(_history(spark, cat, warehouse), cat.instance_polls)
+    cat = captures_of(spark, source, warehouse)
+    return reports.current_index_details(history_of(spark, cat, warehouse), cat.instance_polls)
 
 
 def rarely_used_indexes(
     spark: SparkSession, source: str, ratio: float = 0.25, warehouse: str | None = None
 ) -> DataFrame:
-    cat = load_captures(spark, source)
-    return reports.rarely_used_indexes(_history(spark, cat, warehouse), cat.instance_polls, ratio)
+    cat = captures_of(spark, source, warehouse)
+    return reports.rarely_used_indexes(history_of(spark, cat, warehouse), cat.instance_polls, ratio)
 
 
 def index_scripts(
@@ -240,11 +120,11 @@ def index_scripts(
     days: int = 5,
     warehouse: str | None = None,
 ) -> DataFrame:
-    cat = load_captures(spark, source)
+    cat = captures_of(spark, source, warehouse)
     moment = as_of if as_of is not None else latest_capture(cat)
-    return reports.index_scripts(_history(spark, cat, warehouse), cat.instance_polls, moment, days)
+    return reports.index_scripts(history_of(spark, cat, warehouse), cat.instance_polls, moment, days)
 
 
 def unused_indexes(spark: SparkSession, source: str, min_checks: int = 7, warehouse: str | None = None) -> DataFrame:
-    cat = load_captures(spark, source)
-    return reports.unused_indexes(_history(spark, cat, warehouse), cat.instance_polls, min_checks)
+    cat = captures_of(spark, source, warehouse)
+    return reports.unused_indexes(history_of(spark, cat, warehouse), cat.instance_polls, min_checks)

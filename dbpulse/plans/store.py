@@ -14,11 +14,16 @@ works on local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
+DATE_PARTITION = "capture_date"
 _NUMBERED = re.compile(r"^(v|batch)=(\d+)$")
 
 
@@ -87,16 +92,43 @@ def write_version(df: DataFrame, root: str, sort_by: list[str] | None = None, nu
     return path
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    return [p for _, p, ok in _numbered(spark, root, "batch") if ok]
+def committed_batches(spark: SparkSession, root: str, numbers: Collection[int] | None = None) -> list[str]:
+    """Paths of the committed batches, or of those among ``numbers``."""
+    return [p for n, p, ok in _numbered(spark, root, "batch") if ok and (numbers is None or n in numbers)]
 
 
-def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """All committed batches of an append-only table (empty when none)."""
-    paths = committed_batches(spark, root)
+def capture_dates(*tables: DataFrame) -> list[dt.date | None]:
+    """The calendar dates on which the rows of ``tables`` were captured."""
+    days = [table.select(F.to_date("captured_at").alias("day")) for table in tables]
+    return [row.day for row in reduce(DataFrame.unionByName, days).distinct().collect()]
+
+
+def read_batches(
+    spark: SparkSession,
+    root: str,
+    schema: StructType,
+    dates: list[dt.date | None] | None = None,
+    numbers: Collection[int] | None = None,
+) -> DataFrame:
+    """Committed batches of an append-only table (empty when none).
+
+    ``numbers`` limits the scan to those batches, and ``dates`` to those
+    folders of a table partitioned by capture date.
+    """
+    paths = committed_batches(spark, root, numbers)
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.fieldNames())
+    partition = [] if dates is None else [StructField(DATE_PARTITION, DateType())]
+    rows = spark.read.schema(StructType([*schema.fields, *partition])).option("basePath", root).parquet(*paths)
+    if dates is not None:
+        known = F.col(DATE_PARTITION).isin([day for day in dates if day is not None])
+        rows = rows.where(known | F.col(DATE_PARTITION).isNull() if None in dates else known)
+    return rows.select(*schema.fieldNames())
+
+
+def write_dated_batch(df: DataFrame, root: str, number: int) -> str:
+    """Write ``df`` as batch ``number``, partitioned by capture date."""
+    return write_batch(df.withColumn(DATE_PARTITION, F.to_date("captured_at")), root, number, [DATE_PARTITION])
 
 
 def append_batch(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:

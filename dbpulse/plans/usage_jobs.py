@@ -1,6 +1,7 @@
 """Index usage analysis jobs, each a function of a capture export folder.
 
-The snapshot and history are built in the same plan from the whole export.
+Each reads the stored log and history of ``warehouse`` when given one, and
+otherwise builds them in the same plan from the whole export.
 Time bounds default to the latest capture in the data, never to the clock.
 """
 
@@ -11,59 +12,60 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from dbpulse.operators import definitions, lineage, reports, usage
-from dbpulse.operators.history import fold_index_history
 from dbpulse.operators.snapshot import index_snapshot
+from dbpulse.plans.index_jobs import captures_of, history_of
+from dbpulse.plans.warehouse import IndexWarehouse
 from dbpulse.session import work_folder
-from dbpulse.sources.captures import latest_capture, load_captures
+from dbpulse.sources.captures import Captures, latest_capture, load_captures
 
 
-def _snapshot(spark: SparkSession, source: str) -> DataFrame:
-    return index_snapshot(load_captures(spark, source))
+def _snapshot(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    return index_snapshot(load_captures(spark, source)) if warehouse is None else IndexWarehouse(spark, warehouse).snapshot_log()
 
 
-def index_usage_deltas(spark: SparkSession, source: str) -> DataFrame:
-    return usage.index_usage_deltas(_snapshot(spark, source))
+def index_usage_deltas(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    return usage.index_usage_deltas(_snapshot(spark, source, warehouse))
 
 
 def index_usage_trend(
-    spark: SparkSession, source: str, as_of: dt.datetime | Column | None = None, days: int = 7
+    spark: SparkSession, source: str, as_of: dt.datetime | Column | None = None, days: int = 7, warehouse: str | None = None
 ) -> DataFrame:
-    cat = load_captures(spark, source)
+    cat = captures_of(spark, source, warehouse)
     moment = as_of if as_of is not None else latest_capture(cat)
-    return usage.index_usage_trend(usage.index_usage_deltas(index_snapshot(cat)), moment, days)
+    return usage.index_usage_trend(usage.index_usage_deltas(_snapshot(spark, source, warehouse)), moment, days)
 
 
-def index_last_read(spark: SparkSession, source: str, as_of: dt.datetime | Column | None = None) -> DataFrame:
-    cat = load_captures(spark, source)
+def index_last_read(spark: SparkSession, source: str, as_of: dt.datetime | Column | None = None, warehouse: str | None = None) -> DataFrame:
+    cat = captures_of(spark, source, warehouse)
     moment = as_of if as_of is not None else latest_capture(cat)
-    return usage.index_last_read(index_snapshot(cat), moment)
+    return usage.index_last_read(_snapshot(spark, source, warehouse), moment)
 
 
-def top_used_indexes(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
-    return usage.top_used_indexes(_snapshot(spark, source), k)
+def top_used_indexes(spark: SparkSession, source: str, k: int = 10, warehouse: str | None = None) -> DataFrame:
+    return usage.top_used_indexes(_snapshot(spark, source, warehouse), k)
 
 
-def _unused(spark: SparkSession, source: str, min_checks: int = 7) -> DataFrame:
-    cat = load_captures(spark, source)
-    return reports.unused_indexes(fold_index_history(index_snapshot(cat)), cat.instance_polls, min_checks)
+def _unused(spark: SparkSession, source: str, min_checks: int = 7, warehouse: str | None = None) -> DataFrame:
+    cat = captures_of(spark, source, warehouse)
+    return reports.unused_indexes(history_of(spark, cat, warehouse), cat.instance_polls, min_checks)
 
 
-def largest_unused_indexes(spark: SparkSession, source: str, k: int = 10, min_checks: int = 7) -> DataFrame:
-    return usage.largest_unused_indexes(_unused(spark, source, min_checks), k)
+def largest_unused_indexes(spark: SparkSession, source: str, k: int = 10, min_checks: int = 7, warehouse: str | None = None) -> DataFrame:
+    return usage.largest_unused_indexes(_unused(spark, source, min_checks, warehouse), k)
 
 
-def unused_index_space(spark: SparkSession, source: str) -> DataFrame:
-    return usage.unused_index_space(_unused(spark, source))
+def unused_index_space(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    return usage.unused_index_space(_unused(spark, source, warehouse=warehouse))
 
 
-def index_usage_by_database(spark: SparkSession, source: str) -> DataFrame:
-    cat = load_captures(spark, source)
-    return usage.index_usage_by_database(fold_index_history(index_snapshot(cat)), cat.instance_polls)
+def index_usage_by_database(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    cat = captures_of(spark, source, warehouse)
+    return usage.index_usage_by_database(history_of(spark, cat, warehouse), cat.instance_polls)
 
 
-def fleet_index_summary(spark: SparkSession, source: str) -> DataFrame:
-    cat = load_captures(spark, source)
-    history = fold_index_history(index_snapshot(cat))
+def fleet_index_summary(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    cat = captures_of(spark, source, warehouse)
+    history = history_of(spark, cat, warehouse)
     by_database = usage.index_usage_by_database(history, cat.instance_polls)
     return usage.fleet_index_summary(by_database, reports.unused_indexes(history, cat.instance_polls))
 
@@ -73,31 +75,32 @@ def index_size_growth(
     source: str,
     start: dt.datetime | Column | None = None,
     end: dt.datetime | Column | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Growth over ``[start, end]``; by default over the whole recorded span."""
-    return usage.index_size_growth(_snapshot(spark, source), start, end)
+    return usage.index_size_growth(_snapshot(spark, source, warehouse), start, end)
 
 
-def index_definition_changes(spark: SparkSession, source: str) -> DataFrame:
-    return usage.index_definition_changes(_snapshot(spark, source))
+def index_definition_changes(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    return usage.index_definition_changes(_snapshot(spark, source, warehouse))
 
 
-def approx_read_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    return usage.approx_read_quantiles(usage.index_usage_deltas(_snapshot(spark, source)))
+def approx_read_quantiles(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    return usage.approx_read_quantiles(usage.index_usage_deltas(_snapshot(spark, source, warehouse)))
 
 
-def approx_distinct_definitions(spark: SparkSession, source: str) -> DataFrame:
-    return usage.approx_distinct_definitions(_snapshot(spark, source))
+def approx_distinct_definitions(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    return usage.approx_distinct_definitions(_snapshot(spark, source, warehouse))
 
 
-def duplicate_indexes(spark: SparkSession, source: str) -> DataFrame:
-    cat = load_captures(spark, source)
-    return definitions.duplicate_indexes(index_snapshot(cat), cat.index_column_list)
+def duplicate_indexes(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    cat = captures_of(spark, source, warehouse)
+    return definitions.duplicate_indexes(_snapshot(spark, source, warehouse), cat.index_column_list)
 
 
-def overlapping_indexes(spark: SparkSession, source: str) -> DataFrame:
-    cat = load_captures(spark, source)
-    return definitions.overlapping_indexes(index_snapshot(cat), cat.index_column_list)
+def overlapping_indexes(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    cat = captures_of(spark, source, warehouse)
+    return definitions.overlapping_indexes(_snapshot(spark, source, warehouse), cat.index_column_list)
 
 
 def export_index_scripts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -110,10 +113,10 @@ def export_index_scripts(spark: SparkSession, source: str, target: str | None =
     return scripts
 
 
-def index_lineage(spark: SparkSession, source: str) -> DataFrame:
-    return lineage.index_lineage(_snapshot(spark, source))
+def index_lineage(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    return lineage.index_lineage(_snapshot(spark, source, warehouse))
 
 
-def index_usage_clusters(spark: SparkSession, source: str) -> DataFrame:
+def index_usage_clusters(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Usage profile of every index over its recorded life."""
-    return usage.index_usage_profiles(usage.index_usage_deltas(_snapshot(spark, source)))
+    return usage.index_usage_profiles(usage.index_usage_deltas(_snapshot(spark, source, warehouse)))

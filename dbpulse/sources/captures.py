@@ -131,12 +131,6 @@ class Captures:
             return self.table(name)
         raise AttributeError(name)
 
-    def restricted(self, captures: DataFrame) -> "Captures":
-        """The same bundle limited to the polls (server_id, captured_at) in ``captures``."""
-        keys = captures.select("server_id", "captured_at").distinct()
-        frames = {t: self.raw(t).join(keys, ["server_id", "captured_at"], "left_semi") for t in CAPTURE_TABLES}
-        return Captures(self.spark, frames=frames)
-
 
 def load_captures(spark: SparkSession, path: str, fmt: str = "parquet", **bounds) -> Captures:
     """The bundle of all capture tables under ``path``."""

@@ -26,9 +26,9 @@ LAZY_JOBS = [
     file_jobs.file_growth, file_jobs.low_free_space_files, file_jobs.file_capacity_forecast,
     file_jobs.database_space_history, file_jobs.volume_space_summary, file_jobs.autogrowth_setting_changes,
     file_jobs.autogrowth_events, file_jobs.database_capacity_forecast, file_jobs.file_path_mismatches,
-    file_jobs.free_space_alerts,
+    file_jobs.free_space_alerts, file_jobs.file_growth_learned_forecast,
 ]
-FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
+FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "InPandas", "InArrow")
 
 
 def _plan(df) -> str:
@@ -42,13 +42,6 @@ def test_no_python_rows_or_pair_joins(spark, job):
         assert name not in plan, name
 
 
-def test_forecast_uses_grouped_arrow_only(spark):
-    plan = _plan(file_jobs.file_growth_learned_forecast(spark, data_dir("sf0.001")))
-    assert "FlatMapGroupsInPandas" in plan
-    for name in FORBIDDEN:
-        assert name not in plan
-
-
 def test_filters_and_columns_reach_the_scan(spark):
     plan = _plan(catalog_jobs.select_databases(spark, data_dir("sf0.001")))
     assert "PushedFilters: [" in plan and "EqualTo(state,0)" in plan and "IsNull(source_database_id)" in plan

@@ -12,7 +12,7 @@ from rows import spark_rows
 
 def test_views_match_reports(spark, sf_small):
     cat = load_captures(spark, sf_small)
-    history = history_of(cat)
+    history = history_of(spark, cat)
     names = register_report_views(history, cat.instance_polls, file_history_of(cat))
     assert len(names) == 6
     got = spark.sql("SELECT * FROM rarely_used_indexes WHERE index_type = 'NONCLUSTERED'")
