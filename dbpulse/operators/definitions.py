@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dbpulse.operators.measures import INDEX
 from dbpulse.operators.monitoring import latest_per
 from dbpulse.operators.scripts import index_column_lists, key_column_arrays
+from dbpulse.operators.usage import index_usage_deltas
 
 TABLE = ["server_id", "captured_at", "database_id", "object_id"]
 ROWSTORE_TREES = ("NONCLUSTERED", "CLUSTERED")
@@ -27,7 +28,8 @@ def latest_indexes(snapshot: DataFrame) -> DataFrame:
             F.max(c).alias(c)
             for c in (
                 "database_name", "schema_name", "table_name", "index_name", "index_type", "is_disabled",
-                "is_hypothetical", "has_filter", "filter_definition", "create_statement", "drop_statement",
+                "is_hypothetical", "is_unique", "is_unique_constraint", "is_primary_key", "has_filter",
+                "filter_definition", "create_statement", "drop_statement",
             )
         ],
         F.sum("index_size_mb").cast("decimal(18,2)").alias("index_size_mb"),
@@ -85,6 +87,64 @@ def overlapping_indexes(snapshot: DataFrame, index_column_list: DataFrame) -> Da
     )
 
 
+def covering_pairs(indexes: DataFrame) -> DataFrame:
+    """Which index can do another's work: ``index_id`` covered by ``covering_index_id`` of the same table.
+
+    The covering index is read, has the same filter, starts with the other's
+    keys and directions and holds its included columns. Of two that cover each
+    other, only the smaller id does. ``indexes`` has key_list (``[a] ASC``
+    entries), columns (names of key and included columns), included (names) and unread.
+    """
+    keys = F.array_join("key_list", ", ")
+    narrow = indexes.select(*TABLE, "index_id", "filter_definition", "included", "columns", "unread", keys.alias("keys"))
+    prefixes = F.transform(F.sequence(F.lit(1), F.size("key_list")), lambda n: F.array_join(F.slice("key_list", 1, n), ", "))
+    wide = indexes.where("NOT unread").select(
+        *[F.col(c).alias(f"_{c}") for c in TABLE], F.col("index_id").alias("covering_index_id"), F.col("filter_definition").alias("_filter"),
+        F.col("included").alias("_included"), F.col("columns").alias("_columns"), keys.alias("_keys"), F.explode(prefixes).alias("_prefix"),
+    )
+    same = F.col("filter_definition").eqNullSafe(F.col("_filter")) & (F.col("keys") == F.col("_prefix"))
+    for column in TABLE:
+        same &= F.col(column) == F.col(f"_{column}")
+    holds = F.size(F.array_except("included", "_columns")) == 0
+    mutual = ~F.col("unread") & (F.col("keys") == F.col("_keys")) & (F.size(F.array_except("_included", "columns")) == 0)
+    other = F.when(mutual, F.col("covering_index_id") < F.col("index_id")).otherwise(F.col("covering_index_id") != F.col("index_id"))
+    return narrow.join(wide, same & holds & other, "inner").select(*TABLE, "index_id", "covering_index_id")
+
+
+def index_cleanup_plan(snapshot: DataFrame, index_column_list: DataFrame, min_captures: int = 7) -> DataFrame:
+    """Indexes that can be dropped together: unread ones, and those that a remaining index covers.
+
+    Whatever covers a covered index and is covered itself is covered by a third
+    that covers both, so every covered index has one that stays.
+    """
+    index = ["server_id", "database_id", "object_id", "index_id"]
+    life = index_usage_deltas(snapshot).groupBy(*index).agg(
+        ((F.count(F.lit(1)) >= min_captures) & (F.max("reads") == 0)).alias("unread"), F.sum("update_delta").cast("bigint").alias("total_updates")
+    )
+    is_included = F.col("is_included_column")
+    columns = index_column_list.groupBy(*INDEX).agg(
+        F.collect_set(F.when(is_included | (F.col("key_ordinal") > 0), F.col("column_name"))).alias("columns"),
+        F.collect_set(F.when(is_included, F.col("column_name"))).alias("included"),
+    )
+    indexes = (
+        _active_trees(latest_indexes(snapshot)).where("index_type = 'NONCLUSTERED'")
+        .join(key_column_arrays(index_column_list), INDEX)
+        .join(columns, INDEX)
+        .join(life, index)
+    )
+    pairs = covering_pairs(indexes)
+    covered = pairs.select(*TABLE, "index_id").distinct()
+    droppable = (F.col("is_unique") == F.lit(False)) & (F.col("is_unique_constraint") == F.lit(False)) & (F.col("is_primary_key") == F.lit(False))
+    going = indexes.where(droppable).join(covered, [*TABLE, "index_id"], "left_semi").select(*TABLE, F.col("index_id").alias("covering_index_id"))
+    kept = pairs.join(going, [*TABLE, "covering_index_id"], "left_anti").groupBy(*TABLE, "index_id").agg(F.min("covering_index_id").alias("_kept"))
+    return indexes.where(droppable).join(kept, [*TABLE, "index_id"], "left").where(F.col("unread") | F.col("_kept").isNotNull()).select(
+        *index, "database_name", "schema_name", "table_name", "index_name",
+        F.when(F.col("unread"), "unused").otherwise("covered").alias("reason"),
+        F.when(~F.col("unread"), F.col("_kept")).alias("kept_index_id"),
+        F.col("index_size_mb").alias("size_mb"), "total_updates", "drop_statement", "create_statement",
+    )
+
+
 def index_scripts_at_latest(snapshot: DataFrame) -> DataFrame:
     """CREATE and DROP statements of every index at its database's latest capture."""
     return latest_indexes(snapshot).select(

@@ -129,18 +129,18 @@ def low_free_space_files(file_history: DataFrame, percent: float = 10) -> DataFr
 MICROS_PER_DAY = 86_400_000_000
 
 
-def _least_squares(points: DataFrame, keys: list[str], x: str, y: str, latest_free: str) -> DataFrame:
-    """Least-squares slope of ``y`` (MB, two decimals) per day of ``x`` (microseconds), per key.
+def least_squares(points: DataFrame, keys: list[str], x: str, y: str, latest_free: str, per_mb: int = 100) -> DataFrame:
+    """Least-squares slope of ``y`` (MB) per day of ``x`` (microseconds), per key.
 
     The centred sums n*Sxy - Sx*Sy and n*Sxx - Sx*Sx are exact integers
-    (``decimal(38,0)``, y in hundredths of MB), so the sign of the slope is
+    (``decimal(38,0)``, y in units of which ``per_mb`` make a MB), so the sign of the slope is
     exact: a flat series has slope 0, never a rounding residue. Only the
     final ratio is a double. Also returns the free space at the latest point
     and the days until it is used up.
     """
     dec = "decimal(38,0)"
     xi = F.col(x).cast(dec)
-    yi = (F.col(y) * 100).cast(dec)
+    yi = (F.col(y) * per_mb).cast(dec)
     agg = points.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("points"),
         F.sum(xi).alias("_sx"),
@@ -153,7 +153,7 @@ def _least_squares(points: DataFrame, keys: list[str], x: str, y: str, latest_fr
     sxx = (n * F.col("_sxx") - F.col("_sx") * F.col("_sx")).cast(dec)
     sxy = (n * F.col("_sxy") - F.col("_sx") * F.col("_sy")).cast(dec)
     fitted = (F.col("points") >= 2) & (sxx > 0)
-    slope = F.when(fitted, sxy.cast("double") / sxx.cast("double") * F.lit(MICROS_PER_DAY / 100.0))
+    slope = F.when(fitted, sxy.cast("double") / sxx.cast("double") * F.lit(MICROS_PER_DAY / per_mb))
     return agg.select(
         *keys, "points", slope.alias("slope_mb_per_day"), "latest_free_mb",
         F.when(fitted & (sxy > 0), F.col("latest_free_mb").cast("double") / slope).alias("days_to_full"),
@@ -167,7 +167,7 @@ def file_capacity_forecast(file_history: DataFrame, as_of: dt.datetime | Column,
     points = file_history.filter(
         (F.col("captured_at") > start) & (F.col("captured_at") <= end) & F.col("space_used_mb").isNotNull()
     ).select(*FILE, micros_between(end, F.col("captured_at")).alias("x"), F.col("space_used_mb").alias("y"), "free_space_mb")
-    return _least_squares(points, FILE, "x", "y", "free_space_mb")
+    return least_squares(points, FILE, "x", "y", "free_space_mb")
 
 
 def database_space_history(file_history: DataFrame) -> DataFrame:
@@ -249,7 +249,7 @@ def database_capacity_forecast(file_history: DataFrame, as_of: dt.datetime | Col
         F.col("data_used_mb").alias("y"),
         (F.col("data_size_mb") - F.col("data_used_mb")).cast("decimal(18,2)").alias("free_mb"),
     )
-    return _least_squares(points, ["server_id", "database_id"], "x", "y", "free_mb")
+    return least_squares(points, ["server_id", "database_id"], "x", "y", "free_mb")
 
 
 def file_path_mismatches(database_file_stats: DataFrame, master_file_paths: DataFrame) -> DataFrame:

@@ -80,3 +80,34 @@ def merge_index_history(history: DataFrame | None, snapshot: DataFrame, merged_c
     if history is None:
         return folded
     return combine_index_history(history.select(*INDEX_HISTORY_COLUMNS).unionByName(folded))
+
+
+NAMED_INDEX = ("server_id", "database_name", "schema_name", "table_name", "index_name", "index_type")
+USER_COUNTERS = ("user_seeks", "user_scans", "user_lookups", "user_updates")
+
+
+def lifetime_usage(history: DataFrame, imported: DataFrame) -> DataFrame:
+    """Lifetime usage of each named index over collected and imported history.
+
+    Counters run on within an epoch, so of an index's rows in one epoch only the
+    latest counts. An epoch that was open at the export and goes on in collected polls
+    is thus counted once. At equal times collected rows win, then the greatest history id.
+    """
+    columns = (*NAMED_INDEX, "started_at", *USER_COUNTERS, "date_initially_checked", "date_last_checked")
+    rows = history.select(*columns, F.lit(True).alias("collected"), F.lit(None).cast("bigint").alias("history_id")).unionByName(
+        imported.select(*columns, F.lit(False).alias("collected"), "history_id")
+    )
+    order = F.struct("date_last_checked", "collected", "history_id", *USER_COUNTERS)
+    epochs = rows.groupBy(*NAMED_INDEX, "started_at").agg(
+        F.max_by(F.struct(*USER_COUNTERS), order).alias("counting"),
+        F.max("collected").alias("collected"),
+        F.min("date_initially_checked").alias("first"),
+        F.max("date_last_checked").alias("last"),
+    )
+    return epochs.groupBy(*NAMED_INDEX).agg(
+        F.count(F.lit(1)).alias("epochs"),
+        F.count_if(~F.col("collected")).alias("imported_epochs"),
+        *[F.sum(f"counting.{counter}").alias(f"total_{counter}") for counter in USER_COUNTERS],
+        F.min("first").alias("date_initially_checked"),
+        F.max("last").alias("date_last_checked"),
+    )

@@ -50,6 +50,11 @@ def index_usage_deltas(snapshot: DataFrame) -> DataFrame:
         *INDEX_ID, "captured_at", "started_at",
         reads().cast("bigint").alias("reads"), F.col("user_updates").cast("bigint").alias("updates"),
     )
+    return with_deltas(rows)
+
+
+def with_deltas(rows: DataFrame) -> DataFrame:
+    """Per-capture rows with ``read_delta`` and ``update_delta`` since the index's previous capture."""
     w = Window.partitionBy(*INDEX_ID).orderBy("captured_at")
     lagged = rows.select(
         "*",
@@ -58,12 +63,47 @@ def index_usage_deltas(snapshot: DataFrame) -> DataFrame:
         F.lag("updates").over(w).alias("_prev_updates"),
     )
     return lagged.select(
-        *INDEX_ID, "captured_at", "started_at", "reads", "updates",
+        *rows.columns,
         _delta("reads", "_prev_reads", "_prev_epoch").alias("read_delta"),
         _delta("updates", "_prev_updates", "_prev_epoch").alias("update_delta"),
     )
 
 
+def index_change_impact(snapshot: DataFrame, days: int = 7) -> DataFrame:
+    """Reads, updates and size of an index in the ``days`` before and after each change of its CREATE script.
+
+    Before ends with the last capture of the old definition, after starts behind the first of the
+    new one, so the delta at the change itself counts in neither. Every capture
+    sums the deltas around it in a time range over its index's own captures,
+    and a change reads them off its two captures: no change meets a capture in a join.
+    """
+    captures = with_deltas(snapshot.groupBy(*INDEX_ID, "captured_at").agg(
+        F.max("started_at").alias("started_at"),
+        F.max(reads()).cast("bigint").alias("reads"),
+        F.max("user_updates").cast("bigint").alias("updates"),
+        F.max("create_statement").alias("new_statement"),
+        F.sum("index_size_mb").cast("decimal(18,2)").alias("size_after_mb"),
+    )).withColumn("_at", micros_between(F.lit("2000-01-01").cast("timestamp_ntz"), F.col("captured_at")))
+    by_index, span = Window.partitionBy(*INDEX_ID), days * 86_400_000_000
+    sides = {"before": by_index.orderBy("_at").rangeBetween(1 - span, 0), "after": by_index.orderBy("_at").rangeBetween(1, span)}
+    zero = F.lit(0).cast("bigint")
+    summed = captures.select("*", *[
+        F.coalesce(value.over(window), zero).alias(f"{name}_{side}")
+        for side, window in sides.items()
+        for name, value in (("captures", F.count(F.lit(1))), ("reads", F.sum("read_delta")), ("updates", F.sum("update_delta")))
+    ])
+    previous = {
+        "previous_captured_at": "captured_at", "old_statement": "new_statement", "size_before_mb": "size_after_mb",
+        **{f"{name}_before": f"{name}_before" for name in ("captures", "reads", "updates")},
+    }
+    in_order = by_index.orderBy("captured_at")
+    paired = summed.withColumns({name: F.lag(column).over(in_order) for name, column in previous.items()})
+    return paired.where(F.col("previous_captured_at").isNotNull() & ~F.col("old_statement").eqNullSafe(F.col("new_statement"))).select(
+        *INDEX_ID, "captured_at", "previous_captured_at", "old_statement", "new_statement", "captures_before", "captures_after",
+        "reads_before", "reads_after", "updates_before", "updates_after", "size_before_mb", "size_after_mb",
+    )
+
+
 def index_usage_trend(deltas: DataFrame, as_of: dt.datetime | Column, days: int = 7) -> DataFrame:
     """Reads in ``(as_of - days, as_of]`` against the ``days`` before, per index."""
     end = local_time(as_of)

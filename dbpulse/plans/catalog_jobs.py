@@ -11,7 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dbpulse.operators import estate, measures, monitoring, scope, scripts
+from dbpulse.operators import copies, estate, measures, monitoring, scope, scripts
 from dbpulse.operators.snapshot import index_snapshot
 from dbpulse.sources.captures import load_captures
 
@@ -106,3 +106,9 @@ def heap_tables(spark: SparkSession, source: str) -> DataFrame:
 def counter_resets(spark: SparkSession, source: str) -> DataFrame:
     cat = load_captures(spark, source)
     return estate.counter_resets(cat.index_list, cat.index_usage_counters, cat.instance_polls)
+
+
+def database_copy_lineage(spark: SparkSession, source: str) -> DataFrame:
+    """Where each restored database's data first came from, through copies of copies."""
+    cat = load_captures(spark, source)
+    return copies.database_copy_lineage(cat.restore_events, cat.restore_sources)

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbpulse.operators import files, forecast
+from dbpulse.operators import files, forecast, volumes
 from dbpulse.plans.warehouse import FileWarehouse
 from dbpulse.schemas import FILE_HISTORY_COLUMNS
 from dbpulse.session import work_folder
@@ -127,3 +127,15 @@ def file_growth_learned_forecast(spark: SparkSession, source: str, horizon_days:
 def free_space_alerts(spark: SparkSession, source: str, percent: float = 10, warehouse: str | None = None) -> DataFrame:
     """Each capture where a file's percent free fell below ``percent``."""
     return files.free_space_alerts(_history(spark, source, warehouse), percent)
+
+
+def disk_full_forecast(spark: SparkSession, source: str, days: int = 30, warehouse: str | None = None) -> DataFrame:
+    """When each storage volume will be full, and how much of it the database files take."""
+    return volumes.disk_full_forecast(load_captures(spark, source).volume_stats, _history(spark, source, warehouse), days)
+
+
+def file_growth_plan(spark: SparkSession, source: str, days: int = 30, warehouse: str | None = None) -> DataFrame:
+    """How much to grow each file now to spare it autogrowth for ``days``, and whether its volume has room."""
+    cat = load_captures(spark, source)
+    latest = cat.raw("database_file_stats").select(F.max("captured_at")).scalar()
+    return volumes.file_growth_plan(_history(spark, source, warehouse), cat.database_file_stats, cat.volume_stats, latest, days)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from dbpulse.operators import history as hist
 from dbpulse.operators import reports
 from dbpulse.operators.snapshot import index_identity, index_snapshot
-from dbpulse.plans.warehouse import IndexWarehouse
+from dbpulse.plans.warehouse import IndexWarehouse, in_scope, policy_scopes
 from dbpulse.schemas import INDEX_HISTORY_COLUMNS, INDEX_SNAPSHOT_COLUMNS
 from dbpulse.session import work_folder
 from dbpulse.sources.captures import Captures, capture_midpoint, latest_capture, load_captures
@@ -60,6 +60,38 @@ def collect_index_metrics_one_database(
     return collect_index_metrics(spark, source, warehouse, selector, [database])
 
 
+# Databases left out of a fleet's collection, and the index types kept per database.
+EXCLUDED_DATABASES = ("Staging",)
+DATABASE_POLICY = {"Sales": "ALL", "Billing": "CLUSTERED,NONCLUSTERED"}
+
+
+def collect_index_metrics_by_policy(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    excluded: Iterable[str] = EXCLUDED_DATABASES,
+    policy: dict[str, str] | None = None,
+    selector: str | None = "ALL,-HEAP",
+) -> DataFrame:
+    """Collect index history without the ``excluded`` databases, for the index types chosen per database.
+
+    ``policy`` gives a selector for each named database, and ``selector`` serves all others. The
+    rows merge into the same stored history as every collection; returned are those that the policy covers.
+    """
+    scopes = policy_scopes(excluded, DATABASE_POLICY if policy is None else policy, selector)
+    wh = IndexWarehouse(spark, warehouse or work_folder(spark, "index-warehouse"))
+    return wh.collect(load_captures(spark, source), scopes).where(in_scope(scopes))
+
+
+def import_stored_history(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Lifetime usage of every index, with the history that servers kept before fleet collection began.
+
+    The exported rows are kept beside the collected history, marked as imported.
+    """
+    wh, cat = IndexWarehouse(spark, warehouse or work_folder(spark, "index-warehouse")), load_captures(spark, source)
+    return hist.lifetime_usage(wh.merge(cat), wh.import_history(cat.stored_index_metrics))
+
+
 def merge_index_history(
     spark: SparkSession, source: str, cutoff: dt.datetime | Column | None = None, warehouse: str | None = None
 ) -> DataFrame:

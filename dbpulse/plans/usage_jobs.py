@@ -85,6 +85,16 @@ def index_definition_changes(spark: SparkSession, source: str, warehouse: str |
     return usage.index_definition_changes(_snapshot(spark, source, warehouse))
 
 
+def index_change_impact(spark: SparkSession, source: str, days: int = 7, warehouse: str | None = None) -> DataFrame:
+    """Usage and size of each index around every change of its definition."""
+    return usage.index_change_impact(_snapshot(spark, source, warehouse), days)
+
+
+def index_cleanup_plan(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Indexes that can be dropped together, with the index that takes over and scripts to drop and restore."""
+    return definitions.index_cleanup_plan(_snapshot(spark, source, warehouse), captures_of(spark, source, warehouse).index_column_list)
+
+
 def approx_read_quantiles(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     return usage.approx_read_quantiles(usage.index_usage_deltas(_snapshot(spark, source, warehouse)))
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,7 @@ from dbpulse.operators import history as hist
 from dbpulse.operators.snapshot import index_snapshot
 from dbpulse.plans import store
 from dbpulse.plans.stored_schemas import INDEX_SNAPSHOT_SCHEMA
-from dbpulse.schemas import CAPTURE_TABLES, FILE_HISTORY_SCHEMA, INDEX_HISTORY_COLUMNS, INDEX_TABLES
+from dbpulse.schemas import CAPTURE_TABLES, FILE_HISTORY_SCHEMA, INDEX_HISTORY_COLUMNS, INDEX_TABLES, SIDE_TABLES
 from dbpulse.sources.captures import Captures
 from dbpulse.streaming.arrivals import anti_null_safe, semi_null_safe
 
@@ -40,6 +41,7 @@ COLLECTED_SCHEMA = T.StructType([
     *POLL_SCHEMA.fields,
     T.StructField("index_types", T.ArrayType(T.StringType())),
     T.StructField("databases", T.ArrayType(T.StringType())),
+    T.StructField("excluded", T.ArrayType(T.StringType())),
 ])
 
 
@@ -48,6 +50,43 @@ def strings(values: Iterable[str] | None) -> Column:
     return (F.lit(None) if values is None else F.array(*map(F.lit, values))).cast("array<string>")
 
 
+@dataclass(frozen=True)
+class Scope:
+    """Some index types of the named databases, or of all but the excluded ones. Names compare exactly."""
+
+    types: tuple[str, ...]
+    databases: tuple[str, ...] | None = None
+    excluded: tuple[str, ...] = ()
+
+    def admits(self) -> Column:
+        """Whether a row of (index_type, database_name) is in scope."""
+        named = F.lit(True) if self.databases is None else F.col("database_name").isin(*self.databases)
+        return F.col("index_type").isin(*self.types) & named & ~F.col("database_name").isin(*self.excluded)
+
+    def covered(self) -> Column:
+        """Whether a collected row (index_types, databases, excluded) takes in all of this scope."""
+        types = F.size(F.array_except(strings(self.types), "index_types")) == 0
+        if self.databases is None:
+            return types & F.col("databases").isNull() & (F.size(F.array_except("excluded", strings(self.excluded))) == 0)
+        named = F.col("databases").isNull() | (F.size(F.array_except(strings(self.databases), "databases")) == 0)
+        return types & named & ~F.arrays_overlap("excluded", strings(self.databases))
+
+    def columns(self) -> Column:
+        return F.struct(strings(self.types).alias("index_types"), strings(self.databases).alias("databases"), strings(self.excluded).alias("excluded"))
+
+
+def in_scope(scopes: list[Scope]) -> Column:
+    return reduce(Column.__or__, [scope.admits() for scope in scopes], F.lit(False))
+
+
+def policy_scopes(excluded: Iterable[str], policy: dict[str, str], selector: str | None) -> list[Scope]:
+    """Scopes of a collection that leaves databases out and chooses index types per database; exclusion wins."""
+    left_out = tuple(sorted({*excluded}))
+    chosen = {name: resolve_index_types(types) for name, types in policy.items() if name not in left_out}
+    others = Scope(resolve_index_types(selector), None, tuple(sorted({*left_out, *chosen})))
+    return [*(Scope(types, (name,)) for name, types in sorted(chosen.items())), others]
+
+
 class IndexWarehouse:
     """Landed capture rows, snapshot log and versioned index history under one root folder."""
 
@@ -70,6 +109,7 @@ class IndexWarehouse:
             & (F.col("_batch") > log.batch)
             & F.array_contains("_index_types", log.index_type)
             & (F.col("_databases").isNull() | F.array_contains("_databases", log.database_name))
+            & ~F.array_contains("_excluded", log.database_name)
         )
         return log.join(later, replaced, "left_anti")
 
@@ -116,38 +156,56 @@ class IndexWarehouse:
         # Written last: rows of a run that was stopped before do not count as landed.
         store.write_batch(polls(written), self.landed_root, run)
 
-    def _open_polls(self, types: list[str], databases: list[str] | None) -> DataFrame:
-        """Polls with rows that landed after they were last collected for this scope."""
+    def _open_polls(self, scopes: list[Scope]) -> DataFrame:
+        """Polls with rows that landed after they were last collected for one of the scopes."""
         newest = self._landed_polls().groupBy(*POLL).agg(F.max("batch").alias("_landed"))
-        covers = F.size(F.array_except(strings(types), "index_types")) == 0
-        covers &= F.col("databases").isNull() | (F.size(F.array_except(strings(databases), "databases")) == 0)
-        done = self._collected().where(covers).select(*[F.col(c).alias(f"_{c}") for c in POLL], F.col("batch").alias("_done"))
         same_poll = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in POLL])
-        return newest.join(done, same_poll & (F.col("_done") >= F.col("_landed")), "left_anti").select(*POLL)
+        done = [F.max(F.when(scope.covered(), F.col("batch"))) for scope in scopes]
+        # With several scopes, the one collected longest ago decides; none may be missing.
+        oldest = F.when(reduce(Column.__and__, [d.isNotNull() for d in done]), F.array_min(F.array(*done))).alias("_done")
+        collected = self._collected().groupBy(*[F.col(c).alias(f"_{c}") for c in POLL]).agg(oldest)
+        return newest.join(collected, same_poll & (F.col("_done") >= F.col("_landed")), "left_anti").select(*POLL)
 
     def merge(self, cat: Captures, selector: str | None = "ALL", databases: Iterable[str] | None = None) -> DataFrame:
-        """Collect the captures of ``cat`` and return the new history version.
+        """Collect the captures of ``cat`` for one selector and return the new history version."""
+        return self.collect(cat, [Scope(resolve_index_types(selector), None if databases is None else tuple(sorted(set(databases))))])
+
+    def collect(self, cat: Captures, scopes: list[Scope]) -> DataFrame:
+        """Collect the captures of ``cat`` for all ``scopes`` and return the new history version.
 
         Any order, split or repetition of the captures, and any order of
-        narrower and wider collections, ends in the same history.
+        narrower and wider collections, ends in the same history. A wider scope
+        also takes in captures that landed earlier; a narrower one removes nothing.
         """
-        types, names = list(resolve_index_types(selector)), None if databases is None else sorted(set(databases))
         version = store.latest_version(self.spark, self.history_root)
         run = 1 + max(store.next_number(self.spark, root, kind) - 1 for root, kind in (
             (self.history_root, "v"), (self.log_root, "batch"), (self.collected_root, "batch"), (self.landed_root, "batch"),
             *((f"{self.raw_root}/{table}", "batch") for table in INDEX_TABLES),
         ))
         self._land(cat, run)
-        collected = self._open_polls(types, names).withColumns({"index_types": strings(types), "databases": strings(names)})
-        polls = self.spark.read.schema(COLLECTED_SCHEMA).parquet(store.write_batch(collected, f"{self.root}/open_polls", run))
+        polls = self.spark.read.schema(POLL_SCHEMA).parquet(store.write_batch(self._open_polls(scopes), f"{self.root}/open_polls", run))
         runs = self._runs(polls)
         frames = {table: semi_null_safe(self._raw(table, runs), polls, POLL) for table in INDEX_TABLES}
-        store.write_dated_batch(index_snapshot(Captures(self.spark, frames=frames), selector, names), self.log_root, run)
+        named = None if any(scope.databases is None for scope in scopes) else sorted({name for scope in scopes for name in scope.databases})
+        types = ",".join(sorted({name for scope in scopes for name in scope.types}))
+        rows = index_snapshot(Captures(self.spark, frames=frames), types, named).where(in_scope(scopes))
+        store.write_dated_batch(rows, self.log_root, run)
         # Written last: only now do the new rows replace older ones of the same polls.
-        store.write_batch(polls, self.collected_root, run)
+        store.write_batch(polls.select(*POLL, F.inline(F.array(*[scope.columns() for scope in scopes]))), self.collected_root, run)
         path = self._fold(version, run)
         return self.spark.read.parquet(path)
 
+    def import_history(self, rows: DataFrame) -> DataFrame:
+        """Keep history rows that servers had stored by themselves, marked as imported, and return all of them.
+
+        A row counts once per server and history id, so importing an export again adds nothing.
+        """
+        root, schema = f"{self.root}/imported_history", T.StructType([*SIDE_TABLES["stored_index_metrics"].fields, T.StructField("imported", T.BooleanType())])
+        key = ["server_id", "captured_at", "history_id"]
+        fresh = anti_null_safe(rows, store.read_batches(self.spark, root, schema), key)
+        store.write_batch(fresh.withColumn("imported", F.lit(True)), root, store.next_number(self.spark, root, "batch"))
+        return store.read_batches(self.spark, root, schema)
+
     def _fold(self, version: tuple[int, str] | None, run: int) -> str:
         """Work the polls collected since ``version`` into the next history version."""
         if version is None:

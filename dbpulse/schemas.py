@@ -86,6 +86,23 @@ CAPTURE_TABLES: dict[str, T.StructType] = {
     ),
 }
 
+# Tables beside the twelve that every poll exports: where backups came from, storage
+# volumes, and the history that servers kept by themselves.
+SIDE_TABLES: dict[str, T.StructType] = {
+    "restore_sources": _struct(
+        *_HEAD, ("restore_history_id", _L), ("source_server_name", _S), ("source_database_name", _S),
+        ("backup_path", _S), ("backup_finished_at", _TS),
+    ),
+    "volume_stats": _struct(*_HEAD, ("volume_mount_point", _S), ("total_bytes", _L), ("available_bytes", _L)),
+    "stored_index_metrics": _struct(
+        *_HEAD, ("history_id", _L), ("database_id", _I), ("database_name", _S), ("schema_name", _S),
+        ("table_name", _S), ("index_name", _S), ("index_id", _I), ("index_type", _S), ("partition_number", _I),
+        ("started_at", _TS), *((c, _L) for c in USAGE_COUNTERS[:4]), ("index_metrics_checks", _L),
+        ("date_initially_checked", _TS), ("date_last_checked", _TS),
+    ),
+}
+READABLE_TABLES = CAPTURE_TABLES | SIDE_TABLES
+
 _POLL = ("server_id", "captured_at")
 
 # Columns that identify one row within a poll of each table.
@@ -102,6 +119,9 @@ KEYS: dict[str, tuple[str, ...]] = {
     "index_usage_counters": (*_POLL, "database_id", "object_id", "index_id"),
     "database_file_stats": (*_POLL, "database_id", "file_id"),
     "master_file_paths": (*_POLL, "database_id", "file_id"),
+    "restore_sources": (*_POLL, "restore_history_id"),
+    "volume_stats": (*_POLL, "volume_mount_point"),
+    "stored_index_metrics": (*_POLL, "history_id"),
 }
 
 # Columns each export promises never to leave null.

@@ -1,6 +1,6 @@
 """Reading capture exports.
 
-Each export table is read under its declared schema (``schemas.CAPTURE_TABLES``)
+Each export table is read under its declared schema (``schemas.READABLE_TABLES``)
 from Parquet, CSV or JSON. ``Captures`` bundles the tables of one export
 folder; its tables are de-duplicated on their row keys, because re-sent polls
 repeat rows as exact copies and late polls can arrive twice. De-duplicating
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbpulse.functions.times import local_time
-from dbpulse.schemas import CAPTURE_TABLES, KEYS
+from dbpulse.schemas import KEYS, READABLE_TABLES
 
 Bound = "dt.datetime | Column | None"
 
@@ -55,7 +55,7 @@ def read_captures(
     exclusively, and ``landed_by`` keeps rows that had landed by that moment.
     A bound is a Python datetime or a timestamp Column (e.g. a scalar subquery).
     """
-    schema = CAPTURE_TABLES[table]
+    schema = READABLE_TABLES[table]
     reader = spark.read.schema(schema)
     if fmt == "csv":
         reader = reader.option("header", "true").option("mode", "FAILFAST")
@@ -127,7 +127,7 @@ class Captures:
         return self._deduped[table]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in CAPTURE_TABLES:
+        if name in READABLE_TABLES:
             return self.table(name)
         raise AttributeError(name)
 
