@@ -6,7 +6,7 @@ read it instead of computing it again, so a lost executor costs one reread.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +25,18 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def apart(docs: DataFrame, job: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``job`` returns, with all columns as they were.
+
+    The job sees only doc_id and text. The other columns pass through it inside
+    one struct, so whatever columns it adds or replaces cannot touch them.
+    """
+    places = {column: f"c{place}" for place, column in enumerate(docs.columns) if column not in ("doc_id", "text")}
+    carried = [docs[f"`{column}`"].alias(place) for column, place in places.items()] or [F.lit(None).alias("nothing")]
+    kept = job(docs.select("doc_id", "text", F.struct(*carried).alias("_carried")))
+    return kept.select(*[F.col(f"_carried.{places[column]}").alias(column) if column in places else column for column in docs.columns])
+
+
 def with_place(table: DataFrame) -> DataFrame:
     """A stored table with the file and the row number of each row (``_file``, ``_row``)."""
     return table.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
