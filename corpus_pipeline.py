@@ -8,33 +8,32 @@ written as Parquet, so a stage can be repeated alone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dbpulse.llm import decontaminate, near_duplicates, packing, quality_model, quality_rules
-from dbpulse.llm.storage import read_table, stored
+from dbpulse.llm.storage import apart, read_table, stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that fail no rule of the current policy."""
-    return quality_rules.accepted(docs)
+    return apart(docs, quality_rules.accepted)
 
 
 def apply_quality_grades(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are likely to have the top grade, by a model of the labelled ones among all documents."""
     ratings = quality_model.label_grades(read_table(spark, folder, "labels"))
     model = quality_model.train(read_table(spark, folder, "documents"), ratings)
-    return quality_model.grade_documents(docs, model).where("accepted").select(*docs.columns)
+    return apart(docs, lambda texts: quality_model.grade_documents(texts, model).where("accepted"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return near_duplicates.near_duplicates(docs).where("first_of_group").select(*docs.columns)
+    return apart(docs, lambda texts: near_duplicates.near_duplicates(texts).where("first_of_group"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    found = decontaminate.find_passages(docs, read_table(spark, folder, "benchmark"))
-    return found.where(F.col("contamination.n_hit") == 0).select(*docs.columns)
+    items = read_table(spark, folder, "benchmark")
+    return apart(docs, lambda texts: decontaminate.find_passages(texts, items).where("contamination.n_hit = 0"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
