@@ -25,21 +25,30 @@ from dbpulse.llm.workers import share_package
 CHUNK_ROWS = 1 << 14
 SHARD_COLUMNS = 32
 
-CELL = "chunk bigint, shard int, ids binary, numbers binary"
-PARTIAL = "chunk bigint, shard int, partial binary"
+CELL = "chunk bigint, shard int, rows int, ids binary, numbers binary"
+PARTIAL = "chunk bigint, rows int, partial binary"
 CHOICE = "chunk bigint, clusters binary, distances binary"
 MOVED = "shard int, cluster int, rows bigint, sums array<bigint>"
 
 
 def narrowed(numbers: np.ndarray) -> bytes:
-    """Numbers as bytes of the narrowest of three integer types, named by the first byte."""
-    size = next(size for size in (2, 4, 8) if size == 8 or np.abs(numbers).max(initial=0) < 1 << (8 * size - 1))
-    return bytes([size]) + numbers.astype(f"<i{size}").tobytes()
+    """Numbers above their minimum, in as few bytes each as the largest needs, low bytes first.
+
+    Bytes of one place stand together, which compresses them well.
+    """
+    low = int(numbers.min(initial=0))
+    above = (numbers - low).astype("<u8")
+    width = (int(above.max(initial=0)).bit_length() + 7) // 8
+    planes = above.reshape(-1, 1).view(np.uint8)[:, :width].T
+    return low.to_bytes(8, "little", signed=True) + planes.tobytes()
 
 
-def widened(content: pa.BinaryScalar | bytes, columns: int) -> np.ndarray:
-    content = content if isinstance(content, bytes) else content.as_py()
-    return np.frombuffer(content, f"<i{content[0]}", offset=1).astype(np.int64).reshape(-1, columns)
+def widened(content: pa.BinaryScalar, rows: int, columns: int) -> np.ndarray:
+    planes = np.frombuffer(content.as_buffer(), np.uint8, offset=8).reshape(-1, rows * columns)
+    above = np.zeros((rows * columns, 8), np.uint8)
+    above[:, : len(planes)] = planes.T
+    low = int.from_bytes(content.as_py()[:8], "little", signed=True)
+    return above.view("<i8").reshape(rows, columns) + low
 
 
 def record(schema: str, *columns: list) -> pa.RecordBatch:
@@ -61,7 +70,7 @@ def cut_cells(components: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     def cells(chunk: int, ids: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
         shards = shard_columns(components)
         numbers = [narrowed(rows[:, columns]) for columns in shards]
-        return record(CELL, [chunk] * len(shards), list(range(len(shards))), [ids.tobytes()] + [None] * (len(shards) - 1), numbers)
+        return record(CELL, [chunk] * len(shards), list(range(len(shards))), [len(ids)] * len(shards), [ids.tobytes()] + [None] * (len(shards) - 1), numbers)
 
     for batch in batches:
         ids, rows = np.concatenate([ids, batch.column(0).to_numpy()]), np.concatenate([rows, matrix(batch.column(1))])
@@ -76,16 +85,16 @@ def partial_distances(centroids: np.ndarray, batches: Iterator[pa.RecordBatch])
     """Squared distances of a cell's rows to all centroids over the cell's columns."""
     shards = shard_columns(centroids.shape[1])
     for batch in batches:
-        for chunk, shard, numbers in zip(*(batch.column(name) for name in ("chunk", "shard", "numbers")), strict=True):
+        for chunk, shard, size, numbers in zip(*(batch.column(name) for name in ("chunk", "shard", "rows", "numbers")), strict=True):
             part = centroids[:, shards[shard.as_py()]]
-            rows = widened(numbers, part.shape[1])
+            rows = widened(numbers, size.as_py(), part.shape[1])
             distances = (rows**2).sum(axis=1)[:, None] - 2 * rows @ part.T + (part**2).sum(axis=1)
-            yield record(PARTIAL, [chunk.as_py()], [shard.as_py()], [narrowed(distances)])
+            yield record(PARTIAL, [chunk.as_py()], [size.as_py()], [narrowed(distances)])
 
 
 def nearest(count: int, parts: pa.Table) -> pa.Table:
     """The nearest of ``count`` centroids for every row of a chunk; the smaller number wins a tie."""
-    distances = sum(widened(part, count) for part in parts.column("partial"))
+    distances = sum(widened(part, parts.column("rows")[0].as_py(), count) for part in parts.column("partial"))
     clusters = distances.argmin(axis=1)
     least = np.take_along_axis(distances, clusters[:, None], axis=1)
     return pa.Table.from_batches([record(CHOICE, [parts.column("chunk")[0].as_py()], [narrowed(clusters)], [narrowed(least)])])
@@ -95,9 +104,9 @@ def cluster_sums(components: int, batches: Iterator[pa.RecordBatch]) -> Iterator
     """Rows and column sums of each cluster, over one task's cells."""
     shards = shard_columns(components)
     for batch in batches:
-        for shard, numbers, clusters in zip(*(batch.column(name) for name in ("shard", "numbers", "clusters")), strict=True):
+        for shard, size, numbers, clusters in zip(*(batch.column(name) for name in ("shard", "rows", "numbers", "clusters")), strict=True):
             columns = shards[shard.as_py()]
-            rows, chosen = widened(numbers, columns.stop - columns.start), widened(clusters, 1)[:, 0]
+            rows, chosen = widened(numbers, size.as_py(), columns.stop - columns.start), widened(clusters, size.as_py(), 1)[:, 0]
             present = np.unique(chosen).tolist()
             members = [rows[chosen == cluster] for cluster in present]
             yield record(MOVED, [shard.as_py()] * len(present), present, list(map(len, members)), [m.sum(axis=0) for m in members])
@@ -114,20 +123,24 @@ def column_sharded_kmeans(vectors: DataFrame, start: np.ndarray, rounds: int) ->
     spark = vectors.sparkSession
     share_package(spark)
     count, components = start.shape
-    cells = stored(vectors.mapInArrow(lambda batches: cut_cells(components, batches), CELL), "column-cells")
-    # Kept in place between the rounds. A lost executor's cells are read again from the stored table.
-    tasks = spark.sparkContext.defaultParallelism * max(1, cells.count() // (8 * spark.sparkContext.defaultParallelism))
-    placed = cells.select("chunk", "shard", "numbers").repartition(tasks, "chunk", "shard").persist(StorageLevel.MEMORY_AND_DISK)
+    parallel = spark.sparkContext.defaultParallelism
+    # Small partitions are merged to fill the chunks.
+    merged = vectors.coalesce(max(parallel, vectors.count() // CHUNK_ROWS))
+    cells = stored(merged.mapInArrow(lambda batches: cut_cells(components, batches), CELL), "column-cells")
+    # Placed once, so that only choices travel to them. A lost executor's cells are read again from the stored table.
+    tasks = max(parallel, cells.count() // 16)
+    placed = cells.select("chunk", "shard", "rows", "numbers").repartition(tasks, "chunk", "shard")
+    placed.persist(StorageLevel.MEMORY_AND_DISK)
     shards = F.explode(F.sequence(F.lit(0), F.lit(len(shard_columns(components)) - 1))).alias("shard")
 
     def choices(centroids: np.ndarray) -> DataFrame:
-        parts = placed.mapInArrow(lambda batches: partial_distances(centroids, batches), PARTIAL)
+        parts = cells.mapInArrow(lambda batches: partial_distances(centroids, batches), PARTIAL)
         return parts.groupBy("chunk").applyInArrow(lambda table: nearest(count, table), CHOICE)
 
     centroids = start.copy()
     for _ in range(rounds):
         chosen = choices(centroids).select("chunk", shards, "clusters")
-        sums = placed.join(chosen, ["chunk", "shard"]).mapInArrow(lambda batches: cluster_sums(components, batches), MOVED)
+        sums = placed.join(chosen, ["chunk", "shard"]).coalesce(tasks).mapInArrow(lambda batches: cluster_sums(components, batches), MOVED)
         total = sums.select("shard", "cluster", "rows", F.posexplode("sums").alias("column", "value"))
         # At most one row per centroid and column.
         for shard, cluster, column, value, rows in total.groupBy("shard", "cluster", "column").agg(F.sum("value"), F.sum("rows")).toLocalIterator():
@@ -141,8 +154,8 @@ def column_sharded_kmeans(vectors: DataFrame, start: np.ndarray, rounds: int) ->
 def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for ids, clusters, distances in zip(*(batch.column(name) for name in ("ids", "clusters", "distances")), strict=True):
-            columns = np.frombuffer(ids.as_py(), np.int64), widened(clusters, 1)[:, 0], widened(distances, 1)[:, 0]
-            yield record("id bigint, cluster int, distance bigint", *columns)
+            numbers = np.frombuffer(ids.as_py(), np.int64)
+            yield record("id bigint, cluster int, distance bigint", numbers, *(widened(column, len(numbers), 1)[:, 0] for column in (clusters, distances)))
 
 
 def first_centroids(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
