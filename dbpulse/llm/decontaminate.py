@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbpulse.llm.storage import read_table
+from dbpulse.llm.storage import beside, read_table
 from dbpulse.llm.workers import share_package
 
 WINDOW = 10
@@ -135,14 +135,19 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Null and empty texts have no words. Rows that repeat an item_id count as one
     item, and items without id or words match nothing. With an empty benchmark
-    nothing is hit.
+    nothing is hit. A column of ``docs`` called ``contamination`` is kept as
+    ``own_contamination``.
     """
     share_package(docs.sparkSession)
-    result = F.lit(None).cast(FOUND)
-    for items in passes(benchmark):
-        docs = docs.withColumn("contamination", search(items, F.col("text"), result))
-        result = F.col("contamination")
-    return docs
+
+    def find(texts: DataFrame) -> DataFrame:
+        result = F.lit(None).cast(FOUND)
+        for items in passes(benchmark):
+            texts = texts.withColumn("contamination", search(items, F.col("text"), result))
+            result = F.col("contamination")
+        return texts
+
+    return beside(docs, ["text"], find)
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbpulse.llm.components import components
-from dbpulse.llm.storage import read_table, stored, with_place
+from dbpulse.llm.storage import beside, read_table, stored, with_place
 from dbpulse.llm.workers import share_package
 
 SHINGLE = 5
@@ -40,6 +40,8 @@ MAX_DIFFERENT_BITS = 98
 # The same for the longer sketch: 453 bits expected, with a standard deviation of 24.
 LONG_SAMPLES, LONG_SKETCH_LONGS = 1024, 64
 MAX_DIFFERENT_LONG_BITS = 551
+# Classes of one band key that a task compares with those of other components.
+BLOCK = 500
 
 random = np.random.default_rng(5)
 MASKS = random.integers(0, 1 << 63, LONG_SAMPLES, dtype=np.uint64)[:, None]
@@ -209,16 +211,20 @@ class Candidates:
         """All classes of a band key outside its largest component, with those of other components.
 
         A pair with several keys in common comes from the first of them only.
+        The classes of a crowded key are dealt into blocks, each compared in a task of its own.
         """
         members = self.limited_members()
         sizes = members.groupBy("band", "root").agg(F.count(F.lit(1)).alias("_count"))
-        largest = sizes.groupBy("band").agg(F.max_by("root", F.struct("_count", "root")).alias("_largest"))
-        others = members.join(largest, "band").where("root <> _largest").drop("_largest")
-        others = others.select("band", *[F.col(name).alias(f"_{name}") for name in members.columns if name != "band"])
+        blocks = F.ceil(F.sum("_count") / BLOCK).alias("_blocks")
+        largest = sizes.groupBy("band").agg(F.max_by("root", F.struct("_count", "root")).alias("_largest"), blocks)
+        members = members.join(largest, "band")
+        others = members.where("root <> _largest").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
+        members = members.withColumn("block", F.pmod(F.xxhash64("node"), "_blocks")).drop("_largest", "_blocks")
+        others = others.select("band", "block", *[F.col(name).alias(f"_{name}") for name in members.columns if name not in ("band", "block")])
         near = may_link() & (different_bits("sketch", "_sketch") <= MAX_DIFFERENT_BITS)
         once = F.array_min(F.array_intersect("bands", "_bands")) == F.col("band")
         near_at_length = different_long_bits("long_sketch", "_long_sketch") <= MAX_DIFFERENT_LONG_BITS
-        return others.join(members, "band").where((F.col("root") != F.col("_root")) & near & once & near_at_length).select(F.col("_node").alias("a"), F.col("node").alias("b"))
+        return others.join(members, ["band", "block"]).where((F.col("root") != F.col("_root")) & near & once & near_at_length).select(F.col("_node").alias("a"), F.col("node").alias("b"))
 
     def compare(self, pairs: DataFrame) -> None:
         """Check new pairs, and join the components that they link."""
@@ -251,9 +257,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``component_id`` is the smallest doc_id that links lead to. ``first_of_group`` marks
     one row of each component, the first with that doc_id. A null or empty text
     has no shingles and a component of its own. A null doc_id never names a
-    component unless all ids in it are null. All columns of ``docs`` are kept.
+    component unless all ids in it are null. All columns of ``docs`` are kept; one
+    that has the name of a result becomes ``own_<name>``.
     """
     share_package(docs.sparkSession)
+    return beside(docs, ["doc_id", "text"], grouped)
+
+
+def grouped(docs: DataFrame) -> DataFrame:
     table = stored(docs.withColumn("signature", F.arrow_udf(signatures, SIGNATURE)(F.col("text").cast("binary"))), "signatures")
     candidates = Candidates(table)
     candidates.compare(candidates.first_pairs())

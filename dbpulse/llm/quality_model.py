@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbpulse.llm.storage import read_table
+from dbpulse.llm.storage import beside, read_table
 from dbpulse.llm.workers import share_package
 
 FEATURES = 1 << 18
@@ -158,16 +158,23 @@ def tail_probabilities(text: Column, model: Model) -> Column:
 
 
 def grade_documents(docs: DataFrame, model: Model, min_chance: float = 0.5) -> DataFrame:
-    """``docs`` with ``top_chance``, ``expected_grade`` and ``accepted`` (top grade at least as likely as ``min_chance``)."""
+    """``docs`` with ``top_chance``, ``expected_grade`` and ``accepted`` (top grade at least as likely as ``min_chance``).
+
+    A column of ``docs`` that has the name of one of these is kept as ``own_<name>``.
+    """
     share_package(docs.sparkSession)
-    graded = docs.withColumn("_tail", tail_probabilities(F.col("text"), model))
-    return graded.withColumns(
-        {
-            "top_chance": F.col("_tail")[TOP_GRADE - 1],
-            "expected_grade": F.aggregate("_tail", F.lit(0.0), lambda total, chance: total + chance),
-            "accepted": F.col("_tail")[TOP_GRADE - 1] >= min_chance,
-        }
-    ).drop("_tail")
+
+    def grade(texts: DataFrame) -> DataFrame:
+        graded = texts.withColumn("_tail", tail_probabilities(F.col("text"), model))
+        return graded.withColumns(
+            {
+                "top_chance": F.col("_tail")[TOP_GRADE - 1],
+                "expected_grade": F.aggregate("_tail", F.lit(0.0), lambda total, chance: total + chance),
+                "accepted": F.col("_tail")[TOP_GRADE - 1] >= min_chance,
+            }
+        ).drop("_tail")
+
+    return beside(docs, ["text"], grade)
 
 
 def label_grades(labels: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbpulse.llm.storage import read_table
+from dbpulse.llm.storage import apart, beside, read_table
 
 WINDOW = 8
 
@@ -106,12 +106,15 @@ def repeated_words(windows: str) -> Column:
 
 
 def rule_ledger(docs: DataFrame) -> DataFrame:
-    """``docs`` with measurements and ``failed_rules``, one bit per failed rule."""
+    """``docs`` with measurements and ``failed_rules``, one bit per failed rule.
+
+    A column of ``docs`` that has the name of one of these is kept as ``own_<name>``.
+    """
     bits = [F.when(F.expr(condition), F.lit(1 << place)).otherwise(F.lit(0)) for place, condition in enumerate(RULES.values())]
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return measure(docs).withColumn("failed_rules", failed)
+    return beside(docs, ["text"], lambda texts: measure(texts).withColumn("failed_rules", failed))
 
 
 def passes(policy: int) -> Column:
@@ -127,7 +130,7 @@ def accepted(docs: DataFrame) -> DataFrame:
     element keeps the same rows and stays where it is.
     """
     kept = F.when(passes(BASE_POLICY) & passes(CURRENT_POLICY), F.array(F.lit(True)))
-    return rule_ledger(docs).select(*docs.columns, F.explode(kept).alias("_kept")).drop("_kept")
+    return apart(docs, lambda texts: rule_ledger(texts).select(*texts.columns, F.explode(kept).alias("_kept")))
 
 
 def ablations(ledger: DataFrame, policy: int = CURRENT_POLICY) -> DataFrame:

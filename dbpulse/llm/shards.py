@@ -19,7 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbpulse.llm.storage import numbered, read_table, stored, with_place
+from dbpulse.llm.storage import beside, numbered, read_table, stored, with_place
 
 UNITS_PER_SHARD = 256
 ROW_OVERHEAD_BYTES = 8
@@ -46,9 +46,14 @@ def balanced_shards(rows: DataFrame, group: str, size: str, shards: int) -> Data
 
     ``group`` is a 64-bit key, and rows with the same key share a shard;
     ``size`` is a non-negative long. Null keys form one group and null sizes count as 0. An empty
-    table gives an empty result. All columns of ``rows`` are kept, so they may
-    not be named ``shard`` or ``slot``.
+    table gives an empty result. All columns of ``rows`` are kept; one that is
+    called ``shard`` or ``slot`` becomes ``own_shard`` or ``own_slot``. Only
+    ``group`` and ``size`` themselves may not have these names.
     """
+    return beside(rows, [group, size], lambda keyed: placed_in_shards(keyed, group, size, shards))
+
+
+def placed_in_shards(rows: DataFrame, group: str, size: str, shards: int) -> DataFrame:
     spark = rows.sparkSession
     table = stored(rows, "shard-rows")
     count = shards * UNITS_PER_SHARD

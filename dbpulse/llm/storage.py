@@ -37,6 +37,28 @@ def apart(docs: DataFrame, job: Callable[[DataFrame], DataFrame]) -> DataFrame:
     return kept.select(*[F.col(f"_carried.{places[column]}").alias(column) if column in places else column for column in docs.columns])
 
 
+def beside(docs: DataFrame, needed: Sequence[str], job: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` with the columns that ``job`` adds to it.
+
+    The job sees only the ``needed`` columns; the others pass through it inside
+    one struct. A column of ``docs`` with the name of a result keeps its values
+    as ``own_<name>``, with more such prefixes until the name is free.
+    """
+    places = {column: f"c{place}" for place, column in enumerate(docs.columns) if column not in needed}
+    carried = [F.struct(*[docs[f"`{column}`"].alias(place) for column, place in places.items()]).alias("_carried")] if places else []
+    result = job(docs.select(*needed, *carried))
+    added = [column for column in result.columns if column not in (*needed, "_carried")]
+    taken = {column.lower() for column in (*added, *needed)}
+    kept = []
+    for column in docs.columns:
+        name = column
+        while column in places and name.lower() in taken:
+            name = f"own_{name}"
+        taken.add(name.lower())
+        kept.append(F.col(f"_carried.{places[column]}").alias(name) if column in places else F.col(column))
+    return result.select(*kept, *added)
+
+
 def with_place(table: DataFrame) -> DataFrame:
     """A stored table with the file and the row number of each row (``_file``, ``_row``)."""
     return table.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))

@@ -194,6 +194,15 @@ def test_url_rules(spark):
     assert {row.url: (row.verdict, row.rule) for row in judged} == urls
 
 
+def test_equal_urls_make_few_rules(spark):
+    path = "/".join(WORDS[:17])
+    rows = [(f"http://a.example.com/{path}/{i}", True) for i in range(60)] + [(f"http://b.example.com/{i}", False) for i in range(60)]
+    mined = url_filter.mine_rules(spark.createDataFrame(rows, "url string, rejected boolean"))
+    assert mined.rules.count() == 2  # what only the rejected URLs have, alone and with what all URLs have
+    urls = [(f"http://c.org/{WORDS[3]}/1",), ("http://c.org/other/1",), ("http://b.example.com/2",)]
+    assert [row.url for row in url_filter.rejected_urls(spark.createDataFrame(urls, "url string"), mined).collect()] == [urls[0][0]]
+
+
 def groups(texts) -> list[tuple[int, int, int]]:
     """doc_id, shingles and smallest linked doc_id, by comparing all pairs."""
     sets = []
@@ -212,7 +221,9 @@ def groups(texts) -> list[tuple[int, int, int]]:
     return sorted((some(texts[i][0]), len(one), least[group[i]]) for i, one in enumerate(sets))
 
 
-def test_near_duplicates(docs, texts):
+@pytest.mark.parametrize("block", [2, near_duplicates.BLOCK])
+def test_near_duplicates(docs, texts, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     found = near_duplicates.near_duplicates(docs).collect()
     assert sorted((some(row.doc_id), row.n_shingles, some(row.component_id)) for row in found) == groups(texts)
     firsts = [row for row in found if row.first_of_group]
