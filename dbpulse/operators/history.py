@@ -19,7 +19,7 @@ to one row per task before any row moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbpulse.schemas import INDEX_HISTORY_COLUMNS
@@ -82,6 +82,22 @@ def merge_index_history(history: DataFrame | None, snapshot: DataFrame, merged_c
     return combine_index_history(history.select(*INDEX_HISTORY_COLUMNS).unionByName(folded))
 
 
+def withdrawal_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """History rows that lost captures between two versions, with their captures and reads in both."""
+    key = ["server_id", "index_key", "started_at"]
+
+    def measured(history: DataFrame, side: str) -> list[Column]:
+        reads = history.user_seeks + history.user_scans + history.user_lookups
+        return [history.index_metrics_checks.alias(f"checks_{side}"), reads.alias(f"reads_{side}")]
+
+    names = ("database_name", "schema_name", "table_name", "index_name")
+    both = before.select(*key, *names, *measured(before, "before")).join(after.select(*key, *measured(after, "after")), key, "left")
+    return both.where("checks_after IS NULL OR checks_after < checks_before").select(
+        *key, *names, F.when(F.col("checks_after").isNull(), "removed").otherwise("changed").alias("outcome"),
+        "checks_before", "checks_after", "reads_before", "reads_after",
+    )
+
+
 NAMED_INDEX = ("server_id", "database_name", "schema_name", "table_name", "index_name", "index_type")
 USER_COUNTERS = ("user_seeks", "user_scans", "user_lookups", "user_updates")
 

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from dbpulse.operators import definitions, lineage, reports, usage
+from dbpulse.operators import activity, definitions, lineage, reports, restores, usage
 from dbpulse.operators.snapshot import index_snapshot
 from dbpulse.plans.index_jobs import captures_of, history_of
 from dbpulse.plans.warehouse import IndexWarehouse
@@ -90,6 +90,16 @@ def index_change_impact(spark: SparkSession, source: str, days: int = 7, warehou
     return usage.index_change_impact(_snapshot(spark, source, warehouse), days)
 
 
+def daily_table_activity(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Reads and writes of every table on each calendar day."""
+    return activity.daily_table_activity(_snapshot(spark, source, warehouse))
+
+
+def restored_index_audit(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """What each restore did to a database's indexes, with the scripts to put them back."""
+    return restores.restored_index_audit(_snapshot(spark, source, warehouse))
+
+
 def index_cleanup_plan(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Indexes that can be dropped together, with the index that takes over and scripts to drop and restore."""
     return definitions.index_cleanup_plan(_snapshot(spark, source, warehouse), captures_of(spark, source, warehouse).index_column_list)

@@ -9,7 +9,10 @@ A nightly run reads only what its own polls touch. A small table tells which
 runs landed rows of a poll, so other runs' rows are never opened. The snapshot log and
 file history are partitioned by capture date. New polls are folded alone and
 combined with the previous history version. Only where a late table completes
-an older poll are that poll's epochs folded again from the log.
+an older poll, or a poll is withdrawn, are that poll's epochs folded again from the log.
+
+Withdrawn polls are remembered as time spans per server. Their rows stay in the
+append-only tables, but no reader sees them, and copies that arrive later stay out too.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dbpulse.functions.selector import resolve_index_types
-from dbpulse.operators import files
+from dbpulse.operators import activity, files
 from dbpulse.operators import history as hist
 from dbpulse.operators.snapshot import index_snapshot
 from dbpulse.plans import store
@@ -44,6 +47,27 @@ COLLECTED_SCHEMA = T.StructType([
     T.StructField("excluded", T.ArrayType(T.StringType())),
 ])
 
+WITHDRAWN_SCHEMA = T.StructType([
+    T.StructField("server_id", T.StringType()), T.StructField("since", T.TimestampNTZType()), T.StructField("before", T.TimestampNTZType())
+])
+
+
+def withdrawn_folder(root: str) -> str:
+    return f"{root.rstrip('/')}/withdrawn_polls"
+
+
+def not_withdrawn(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows of polls outside every withdrawn span kept in ``folder``."""
+    if not store.committed_batches(rows.sparkSession, folder):
+        return rows
+    spans = store.read_batches(rows.sparkSession, folder, WITHDRAWN_SCHEMA)
+    return rows.join(spans.withColumnRenamed("server_id", "_server_id"), _within_span(F.col("captured_at"), F.col("captured_at")), "left_anti")
+
+
+def _within_span(first: Column, last: Column) -> Column:
+    """Whether the times from ``first`` to ``last`` of a server meet a withdrawn span."""
+    return (F.col("server_id") == F.col("_server_id")) & (last >= F.col("since")) & (first < F.col("before"))
+
 
 def strings(values: Iterable[str] | None) -> Column:
     """An array literal; null for None."""
@@ -98,10 +122,12 @@ class IndexWarehouse:
         self.log_root = f"{self.root}/index_snapshot_log"
         self.collected_root = f"{self.root}/collected_polls"
         self.history_root = f"{self.root}/index_history"
+        self.usage_root = f"{self.root}/usage_log"
+        self.withdrawn_root = withdrawn_folder(self.root)
 
     def snapshot_log(self, dates: list[dt.date | None] | None = None) -> DataFrame:
-        """The valid snapshot rows: those that no later run has computed again."""
-        log, runs = self._log(dates), self._collected()
+        """The valid snapshot rows: those not withdrawn that no later run has computed again."""
+        log, runs = not_withdrawn(self._log(dates), self.withdrawn_root), self._collected()
         later = runs.select(*[F.col(c).alias(f"_{c}") for c in runs.columns])
         replaced = (
             log.server_id.eqNullSafe(F.col("_server_id"))
@@ -127,7 +153,7 @@ class IndexWarehouse:
     def captures(self) -> Captures:
         """The landed tables as a bundle, for reports that need more than the histories."""
         runs = self._runs()
-        return Captures(self.spark, frames={table: self._raw(table, runs) for table in INDEX_TABLES})
+        return Captures(self.spark, frames={table: not_withdrawn(self._raw(table, runs), self.withdrawn_root) for table in INDEX_TABLES})
 
     def _log(self, dates: list[dt.date | None] | None = None) -> DataFrame:
         return store.read_batches(self.spark, self.log_root, T.StructType([*INDEX_SNAPSHOT_SCHEMA.fields, BATCH_FIELD]), dates)
@@ -158,7 +184,7 @@ class IndexWarehouse:
 
     def _open_polls(self, scopes: list[Scope]) -> DataFrame:
         """Polls with rows that landed after they were last collected for one of the scopes."""
-        newest = self._landed_polls().groupBy(*POLL).agg(F.max("batch").alias("_landed"))
+        newest = not_withdrawn(self._landed_polls(), self.withdrawn_root).groupBy(*POLL).agg(F.max("batch").alias("_landed"))
         same_poll = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in POLL])
         done = [F.max(F.when(scope.covered(), F.col("batch"))) for scope in scopes]
         # With several scopes, the one collected longest ago decides; none may be missing.
@@ -166,6 +192,14 @@ class IndexWarehouse:
         collected = self._collected().groupBy(*[F.col(c).alias(f"_{c}") for c in POLL]).agg(oldest)
         return newest.join(collected, same_poll & (F.col("_done") >= F.col("_landed")), "left_anti").select(*POLL)
 
+    def _next_run(self) -> int:
+        """A number that no run has used in any table, stopped runs included."""
+        versions, batches = (self.history_root, self.usage_root), (self.log_root, self.collected_root, self.landed_root, self.withdrawn_root)
+        return max(store.next_number(self.spark, root, kind) for root, kind in (
+            *((root, "v") for root in versions), *((root, "batch") for root in batches),
+            *((f"{self.raw_root}/{table}", "batch") for table in INDEX_TABLES),
+        ))
+
     def merge(self, cat: Captures, selector: str | None = "ALL", databases: Iterable[str] | None = None) -> DataFrame:
         """Collect the captures of ``cat`` for one selector and return the new history version."""
         return self.collect(cat, [Scope(resolve_index_types(selector), None if databases is None else tuple(sorted(set(databases))))])
@@ -177,11 +211,7 @@ class IndexWarehouse:
         narrower and wider collections, ends in the same history. A wider scope
         also takes in captures that landed earlier; a narrower one removes nothing.
         """
-        version = store.latest_version(self.spark, self.history_root)
-        run = 1 + max(store.next_number(self.spark, root, kind) - 1 for root, kind in (
-            (self.history_root, "v"), (self.log_root, "batch"), (self.collected_root, "batch"), (self.landed_root, "batch"),
-            *((f"{self.raw_root}/{table}", "batch") for table in INDEX_TABLES),
-        ))
+        version, run = store.latest_version(self.spark, self.history_root), self._next_run()
         self._land(cat, run)
         polls = self.spark.read.schema(POLL_SCHEMA).parquet(store.write_batch(self._open_polls(scopes), f"{self.root}/open_polls", run))
         runs = self._runs(polls)
@@ -206,8 +236,42 @@ class IndexWarehouse:
         store.write_batch(fresh.withColumn("imported", F.lit(True)), root, store.next_number(self.spark, root, "batch"))
         return store.read_batches(self.spark, root, schema)
 
+    def withdraw(self, spans: Iterable[tuple[str, dt.datetime, dt.datetime]]) -> DataFrame:
+        """Take the polls of each (server, since, before) out of the history and return its new version.
+
+        Only epochs that meet a span are folded again. If a run stops after
+        the spans were written, the next run of any kind works them in.
+        """
+        version, run = store.latest_version(self.spark, self.history_root), self._next_run()
+        store.write_batch(self.spark.createDataFrame(list(spans), WITHDRAWN_SCHEMA).coalesce(1), self.withdrawn_root, run)
+        return self.spark.read.parquet(self._fold(version, run))
+
+    def compact_usage(self, days: int = 30) -> DataFrame:
+        """Bring the stored usage log up to date, thin it, and return its new version.
+
+        Polls collected since the last version join its rows. A server with polls withdrawn since
+        then starts again from the snapshot log, as its thinned rows may lack their neighbours.
+        Readers keep the last version until the new one is complete.
+        """
+        version, run = store.latest_version(self.spark, self.usage_root), self._next_run()
+        if version is None:
+            log = activity.usage_log(self.snapshot_log())
+        else:
+            collected = self._collected().where(F.col("batch") > version[0]).select(*POLL).distinct()
+            spans = store.read_batches(self.spark, self.withdrawn_root, WITHDRAWN_SCHEMA, numbers=range(version[0] + 1, run))
+            servers = [row.server_id for row in spans.select("server_id").distinct().collect()]
+            again = F.col("server_id").isin(servers)
+            stored = self.spark.read.parquet(version[1]).where(~again).select(*activity.USAGE_LOG_COLUMNS)
+            log = anti_null_safe(stored, collected, POLL).unionByName(
+                activity.usage_log(semi_null_safe(self.snapshot_log(store.capture_dates(collected)), collected, POLL).where(~again))
+            )
+            if servers:
+                log = log.unionByName(activity.usage_log(self.snapshot_log().where(again)))
+        latest = self.captures().instance_polls.groupBy("server_id").agg(F.max("captured_at").alias("latest"))
+        return self.spark.read.parquet(store.write_version(activity.thin_usage_log(log, latest, days), self.usage_root, number=run))
+
     def _fold(self, version: tuple[int, str] | None, run: int) -> str:
-        """Work the polls collected since ``version`` into the next history version."""
+        """Work the polls collected or withdrawn since ``version`` into the next history version."""
         if version is None:
             rows = hist.fold_index_history(self.snapshot_log())
         else:
@@ -217,15 +281,21 @@ class IndexWarehouse:
             again = semi_null_safe(fresh, collected.where(F.col("batch") <= folded), POLL)
             dates = store.capture_dates(fresh)
             refolded = semi_null_safe(self._log(dates), again, POLL).select(*EPOCH).distinct()
+            since = range(folded + 1, run + 1)
+            withdrawn = bool(store.committed_batches(self.spark, self.withdrawn_root, since))
+            if withdrawn:
+                spans = store.read_batches(self.spark, self.withdrawn_root, WITHDRAWN_SCHEMA, numbers=since).withColumnRenamed("server_id", "_server_id")
+                met = _within_span(F.col("date_initially_checked"), F.col("date_last_checked"))
+                refolded = refolded.unionByName(history.join(spans, met, "left_semi").select(*EPOCH)).distinct()
             kept = anti_null_safe(history, refolded, EPOCH)
             added = anti_null_safe(semi_null_safe(self.snapshot_log(dates), fresh, POLL), refolded, EPOCH)
             # Epochs that the new polls do not touch pass through without a shuffle.
             touched = added.select(*EPOCH).distinct()
             merged = hist.merge_index_history(semi_null_safe(kept, touched, EPOCH), added)
             rows = anti_null_safe(kept, touched, EPOCH).unionByName(merged)
-            spans = semi_null_safe(history, refolded, EPOCH).agg(F.min("date_initially_checked"), F.max("date_last_checked")).first()
-            if not again.isEmpty():
-                rows = rows.unionByName(hist.fold_index_history(semi_null_safe(self.snapshot_log(dates_over(*spans, dates)), refolded, EPOCH)))
+            span = semi_null_safe(history, refolded, EPOCH).agg(F.min("date_initially_checked"), F.max("date_last_checked")).first()
+            if withdrawn or not again.isEmpty():
+                rows = rows.unionByName(hist.fold_index_history(semi_null_safe(self.snapshot_log(dates_over(*span, dates)), refolded, EPOCH)))
         return store.write_version(rows.select(*INDEX_HISTORY_COLUMNS), self.history_root, ["server_id", "started_at"], run)
 
 
@@ -241,9 +311,10 @@ class FileWarehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.history_root = f"{root.rstrip('/')}/file_history"
+        self.withdrawn_root = withdrawn_folder(root)
 
     def history(self, dates: list[dt.date | None] | None = None) -> DataFrame:
-        return store.read_batches(self.spark, self.history_root, FILE_HISTORY_SCHEMA, dates)
+        return not_withdrawn(store.read_batches(self.spark, self.history_root, FILE_HISTORY_SCHEMA, dates), self.withdrawn_root)
 
     def collect(self, cat: Captures, databases: Iterable[str] | None = None) -> DataFrame:
         """Append the file rows of ``cat`` that are not stored yet, and return the history.
@@ -252,6 +323,6 @@ class FileWarehouse:
         polls add nothing. Of the stored rows, only those of the same capture dates are read.
         """
         stored = self.history(store.capture_dates(cat.raw("database_file_stats")))
-        rows = files.append_file_history(stored, files.file_snapshot(cat, databases))
+        rows = files.append_file_history(stored, not_withdrawn(files.file_snapshot(cat, databases), self.withdrawn_root))
         store.write_dated_batch(rows, self.history_root, store.next_number(self.spark, self.history_root, "batch"))
         return self.history()
