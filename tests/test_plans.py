@@ -57,3 +57,14 @@ def test_type_selector_reaches_the_scan(spark):
     plan = _plan(index_snapshot(load_captures(spark, data_dir("sf0.001")), "HEAP,CLUSTERED"))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "index_type" in line)
     assert "In(index_type" in scan
+
+
+def test_catalog_tables_move_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(index_jobs.snapshot(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "object_id" in line]
+    assert len(moved) == 6 and all("REPARTITION_BY_COL" in line for line in moved)
