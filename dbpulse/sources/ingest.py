@@ -5,8 +5,8 @@ that does not is rejected before anything is written. Rows are then
 classified in one pass:
 
 * identical rows collapse to one kept row (the others count as repeated);
-  the collapse is a hash aggregation over all columns whose map-side partial
-  stage removes copies before the shuffle,
+  rows are dealt by their identifying columns first, so copies and conflicts
+  are found in one shuffle,
 * a row with a null in a column the export promises to fill is quarantined,
 * rows that share a table's identifying columns but differ anywhere else are
   all quarantined: nothing says which one is right. Rows landed by earlier
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from dbpulse.plans import store
 from dbpulse.schemas import CAPTURE_TABLES, FILLED, KEYS
-from dbpulse.session import checkpoint_root, work_folder
+from dbpulse.session import work_folder
 from dbpulse.sources.captures import table_path
 from dbpulse.streaming.arrivals import anti_null_safe, semi_null_safe
 
@@ -54,7 +54,7 @@ def classify(rows: DataFrame, table: str, landed: DataFrame | None = None) -> Da
     Rows also conflict with those of ``landed``, which are not returned.
     """
     columns = [f.name for f in CAPTURE_TABLES[table].fields]
-    distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).cast("bigint").alias(COPIES))
+    distinct = rows.repartition(*KEYS[table]).groupBy(*columns).agg(F.count(F.lit(1)).cast("bigint").alias(COPIES))
     known = distinct.select(*columns)
     if landed is not None:
         known = known.unionByName(landed.select(*columns)).distinct()
@@ -116,16 +116,20 @@ def ingest_capture_exports(
     capture date. A rerun over the same files writes nothing new.
     """
     landing = (landing or work_folder(spark, "landing")).rstrip("/")
-    checkpoint_root(spark)
     per_table = []
     for table in tables or tuple(CAPTURE_TABLES):
         path = table_path(source, table)
         check_schema(spark, path, table)
         classified = classify(spark.read.schema(CAPTURE_TABLES[table]).parquet(path), table, _landed(spark, landing, table))
         columns = [f.name for f in CAPTURE_TABLES[table].fields]
-        kept = store.read_batches(spark, f"{landing}/{table}/kept", CAPTURE_TABLES[table])
-        again = semi_null_safe(classified, kept, columns).withColumn(REASON, F.lit(None).cast("string"))
-        classified = anti_null_safe(classified, kept, columns).unionByName(again).checkpoint()
+        if store.committed_batches(spark, f"{landing}/{table}/kept"):
+            kept = store.read_batches(spark, f"{landing}/{table}/kept", CAPTURE_TABLES[table])
+            again = semi_null_safe(classified, kept, columns).withColumn(REASON, F.lit(None).cast("string"))
+            classified = anti_null_safe(classified, kept, columns).unionByName(again)
+        # Written as Parquet, where the repeated values of nightly captures take little room.
+        path = work_folder(spark, f"classified-{table}")
+        classified.write.parquet(path)
+        classified = spark.read.schema(classified.schema).parquet(path)
         _append_new(classified.filter(F.col(REASON).isNull()).select(*columns), f"{landing}/{table}/kept", columns)
         _append_new(
             classified.filter(F.col(REASON).isNotNull()).select(*columns, COPIES, REASON),
