@@ -93,12 +93,10 @@ def _snapshot_touched(wh: StreamWarehouse, polls: DataFrame, batch_id: int) -> t
     poll, never remove from it, so a poll's rows from its latest batch are
     complete.
     """
-    frames = {t: landed(wh.spark, wh.raw, t, polls) for t in INDEX_TABLES}
+    frames = landed(wh.spark, wh.raw, INDEX_TABLES, polls)
     snap = index_snapshot(Captures(wh.spark, frames=frames)).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
     path = f"{wh.path('index_snapshot_log')}/batch={batch_id}"
-    snap.withColumn("capture_date", F.to_date("captured_at")).write.mode("overwrite").partitionBy(
-        "capture_date"
-    ).parquet(path)
+    snap.write.mode("overwrite").parquet(path)
     new_rows = wh.spark.read.schema(LOG_SCHEMA).option("basePath", wh.path("index_snapshot_log")).parquet(path)
     log = store.read_batches(wh.spark, wh.path("index_snapshot_log"), LOG_SCHEMA)
     return new_rows.select(*LOG_SCHEMA.fieldNames()), log
@@ -172,14 +170,12 @@ def _append_file_rows(wh: StreamWarehouse, polls: DataFrame) -> DataFrame:
     A batch replayed after a stop has no new rows, but what follows from its
     files may still be missing.
     """
-    frames = {t: landed(wh.spark, wh.raw, t, polls) for t in FILE_TABLES}
+    frames = landed(wh.spark, wh.raw, FILE_TABLES, polls)
     snap = files.file_snapshot(Captures(wh.spark, frames=frames)).select(*FILE_HISTORY_COLUMNS)
     stored = store.read_batches(wh.spark, wh.path("file_history"), FILE_HISTORY_SCHEMA)
     fresh = snap.join(stored.select(*FILE_AT), FILE_AT, "left_anti").persist()
     if not fresh.isEmpty():
-        store.append_batch(
-            fresh.withColumn("capture_date", F.to_date("captured_at")), wh.path("file_history"), ["capture_date"]
-        )
+        store.append_batch(fresh, wh.path("file_history"))
     fresh.unpersist()
     stored = store.read_batches(wh.spark, wh.path("file_history"), FILE_HISTORY_SCHEMA)
     return semi_null_safe(stored, polls, POLL).select(*FILE).distinct()
@@ -230,7 +226,7 @@ def stream_restart_events(spark: SparkSession, arrivals: str, warehouse: str | N
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         land_batch(batch, tables, wh.raw, batch_id)
         servers = batch.select("server_id").distinct()
-        polls = semi_null_safe(landed(wh.spark, wh.raw, "instance_polls"), servers, ["server_id"])
+        polls = semi_null_safe(landed(wh.spark, wh.raw, tables)["instance_polls"], servers, ["server_id"])
         fresh = monitoring.restart_events(polls.dropDuplicates(POLL))
         wh.replace_part("restart_events", servers, ["server_id"], fresh)
 
@@ -255,10 +251,8 @@ def stream_capture_validation(spark: SparkSession, arrivals: str, warehouse: str
             polls = touched_polls(batch.filter(F.col(TABLE_NAME) == table))
             if polls.isEmpty():
                 continue
-            classified = classify(landed(wh.spark, wh.raw, table, polls), table)
-            classified.withColumn(BATCH, F.lit(batch_id).cast("bigint")).withColumn(
-                "capture_date", F.to_date("captured_at")
-            ).write.mode("overwrite").partitionBy("capture_date").parquet(
+            classified = classify(landed(wh.spark, wh.raw, [table], polls)[table], table)
+            classified.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
                 f"{wh.path('classified')}/{table}/batch={batch_id}"
             )
         batch.unpersist()

@@ -54,6 +54,8 @@ def test_index_history_stream_equals_batch(spark, source, tmp_path):
 
 def test_usage_delta_stream_equals_batch(spark, source, tmp_path):
     arrivals = str(tmp_path / "arrivals")
+    stage(spark, source, arrivals, INDEX_TABLES, 3, upto=1)
+    jobs.stream_index_usage_deltas(spark, arrivals, str(tmp_path / "wh"))
     stage(spark, source, arrivals, INDEX_TABLES, 3)
     got = jobs.stream_index_usage_deltas(spark, arrivals, str(tmp_path / "wh"))
     want = usage.index_usage_deltas(index_snapshot(load_captures(spark, source)))
@@ -62,6 +64,8 @@ def test_usage_delta_stream_equals_batch(spark, source, tmp_path):
 
 def test_file_streams_equal_batch(spark, source, tmp_path):
     arrivals = str(tmp_path / "arrivals")
+    stage(spark, source, arrivals, FILE_TABLES, 3, upto=1)
+    jobs.stream_file_history(spark, arrivals, str(tmp_path / "wh"))
     stage(spark, source, arrivals, FILE_TABLES, 3)
     got = jobs.stream_file_history(spark, arrivals, str(tmp_path / "wh"))
     want = file_history_of(load_captures(spark, source))
@@ -92,6 +96,8 @@ def test_alerts_of_a_stopped_batch_are_made_up_for(spark, source, tmp_path, monk
 
 def test_restart_stream_equals_batch(spark, source, tmp_path):
     arrivals = str(tmp_path / "arrivals")
+    stage(spark, source, arrivals, ("instance_polls",), 4, upto=1)
+    jobs.stream_restart_events(spark, arrivals, str(tmp_path / "wh"))
     stage(spark, source, arrivals, ("instance_polls",), 4)
     got = jobs.stream_restart_events(spark, arrivals, str(tmp_path / "wh"))
     want = monitoring.restart_events(load_captures(spark, source).instance_polls)
@@ -109,6 +115,8 @@ def test_validation_stream_equals_batch(spark, source, tmp_path):
 def test_index_history_stream_replay_changes_nothing(spark, source, tmp_path):
 
     arrivals, wh = str(tmp_path / "arrivals"), str(tmp_path / "wh")
+    stage(spark, source, arrivals, INDEX_TABLES, 2, upto=1)
+    jobs.stream_index_history(spark, arrivals, wh)
     stage(spark, source, arrivals, INDEX_TABLES, 2)
     first = spark_rows(jobs.stream_index_history(spark, arrivals, wh))
     # forget the last committed batch, as after a crash before the checkpoint commit
@@ -119,3 +127,10 @@ def test_index_history_stream_replay_changes_nothing(spark, source, tmp_path):
         os.remove(crc)
     again = jobs.stream_index_history(spark, arrivals, wh)
     assert spark_rows(again) == first
+
+
+def test_an_export_in_many_files_is_one_batch(spark, source, tmp_path):
+    polls = spark.read.parquet(f"{source}/instance_polls.parquet")
+    polls.repartition(5).write.parquet(str(tmp_path / "arrivals/instance_polls/arrival=0"))
+    jobs.stream_restart_events(spark, str(tmp_path / "arrivals"), str(tmp_path / "wh"))
+    assert os.listdir(tmp_path / "wh/raw/instance_polls") == ["batch=0"]
