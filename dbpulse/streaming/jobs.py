@@ -41,7 +41,6 @@ from dbpulse.sources.captures import Captures
 from dbpulse.sources.ingest import COPIES, REASON, classify, counts
 from dbpulse.streaming.arrivals import (
     BATCH,
-    TABLE_NAME,
     anti_null_safe,
     land_batch,
     landed,
@@ -82,10 +81,6 @@ class StreamWarehouse:
         return found if found is not None else self.spark.createDataFrame([], schema)
 
 
-def _polls_of(batch: DataFrame) -> DataFrame:
-    return touched_polls(batch).persist()
-
-
 def _snapshot_touched(wh: StreamWarehouse, polls: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Recompute snapshot rows of the touched polls into the log.
 
@@ -118,14 +113,17 @@ def _refresh_history(wh: StreamWarehouse, new_rows: DataFrame, log: DataFrame, b
     committed = [(n, p) for n, p in store.committed_versions(wh.spark, root) if n <= batch_id]
     previous = wh.spark.read.parquet(committed[-1][1]) if committed else None
     seen_before = log.filter(F.col(BATCH) < batch_id).select(*POLL).distinct()
-    recomputed = semi_null_safe(new_rows, seen_before, POLL)
-    refold_epochs = recomputed.select(*EPOCH).distinct()
-    first_seen = anti_null_safe(anti_null_safe(new_rows, seen_before, POLL), refold_epochs, EPOCH)
-    refolded = history.fold_index_history(latest_per_poll(semi_null_safe(log, refold_epochs, EPOCH), POLL))
-    kept = None if previous is None else anti_null_safe(previous, refold_epochs, EPOCH)
-    merged = history.merge_index_history(kept, first_seen)
-    out = merged.select(*INDEX_HISTORY_COLUMNS).unionByName(refolded.select(*INDEX_HISTORY_COLUMNS))
+    refold_epochs = semi_null_safe(new_rows.select(*POLL, "started_at"), seen_before, POLL).select(*EPOCH).distinct().persist()
+    if refold_epochs.isEmpty():
+        out = history.merge_index_history(previous, new_rows).select(*INDEX_HISTORY_COLUMNS)
+    else:
+        first_seen = anti_null_safe(anti_null_safe(new_rows, seen_before, POLL), refold_epochs, EPOCH)
+        refolded = history.fold_index_history(latest_per_poll(semi_null_safe(log, refold_epochs, EPOCH), POLL))
+        kept = None if previous is None else anti_null_safe(previous, refold_epochs, EPOCH)
+        merged = history.merge_index_history(kept, first_seen)
+        out = merged.select(*INDEX_HISTORY_COLUMNS).unionByName(refolded.select(*INDEX_HISTORY_COLUMNS))
     out.sortWithinPartitions("server_id", "started_at").write.mode("overwrite").parquet(target)
+    refold_epochs.unpersist()
 
 
 def _refresh_deltas(wh: StreamWarehouse, new_rows: DataFrame, log: DataFrame, batch_id: int) -> None:
@@ -139,14 +137,11 @@ def _refresh_deltas(wh: StreamWarehouse, new_rows: DataFrame, log: DataFrame, ba
 def _index_stream(spark: SparkSession, arrivals: str, warehouse: str | None, name: str, refresh) -> StreamWarehouse:
     wh = StreamWarehouse(spark, warehouse, name)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        land_batch(batch, INDEX_TABLES, wh.raw, batch_id)
-        polls = _polls_of(batch)
+    def on_batch(batch: dict[str, DataFrame], batch_id: int) -> None:
+        polls = touched_polls(*land_batch(batch, wh.raw, batch_id).values()).persist()
         new_rows, log = _snapshot_touched(wh, polls, batch_id)
         refresh(wh, new_rows, log, batch_id)
         polls.unpersist()
-        batch.unpersist()
 
     run_stream(spark, arrivals, INDEX_TABLES, wh.checkpoint, on_batch)
     return wh
@@ -184,15 +179,12 @@ def _append_file_rows(wh: StreamWarehouse, polls: DataFrame) -> DataFrame:
 def _file_stream(spark: SparkSession, arrivals: str, warehouse: str | None, name: str, after=None) -> StreamWarehouse:
     wh = StreamWarehouse(spark, warehouse, name)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        land_batch(batch, FILE_TABLES, wh.raw, batch_id)
-        polls = _polls_of(batch)
+    def on_batch(batch: dict[str, DataFrame], batch_id: int) -> None:
+        polls = touched_polls(*land_batch(batch, wh.raw, batch_id).values()).persist()
         touched = _append_file_rows(wh, polls)
         if after is not None:
             after(wh, touched)
         polls.unpersist()
-        batch.unpersist()
 
     run_stream(spark, arrivals, FILE_TABLES, wh.checkpoint, on_batch)
     return wh
@@ -223,9 +215,8 @@ def stream_restart_events(spark: SparkSession, arrivals: str, warehouse: str | N
     wh = StreamWarehouse(spark, warehouse, "restart-stream")
     tables = ("instance_polls",)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        land_batch(batch, tables, wh.raw, batch_id)
-        servers = batch.select("server_id").distinct()
+    def on_batch(batch: dict[str, DataFrame], batch_id: int) -> None:
+        servers = land_batch(batch, wh.raw, batch_id)["instance_polls"].select("server_id").distinct()
         polls = semi_null_safe(landed(wh.spark, wh.raw, tables)["instance_polls"], servers, ["server_id"])
         fresh = monitoring.restart_events(polls.dropDuplicates(POLL))
         wh.replace_part("restart_events", servers, ["server_id"], fresh)
@@ -244,18 +235,12 @@ def stream_capture_validation(spark: SparkSession, arrivals: str, warehouse: str
     wh = StreamWarehouse(spark, warehouse, "validation-stream")
     tables = tuple(CAPTURE_TABLES)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        land_batch(batch, tables, wh.raw, batch_id)
-        for table in tables:
-            polls = touched_polls(batch.filter(F.col(TABLE_NAME) == table))
-            if polls.isEmpty():
-                continue
-            classified = classify(landed(wh.spark, wh.raw, [table], polls)[table], table)
+    def on_batch(batch: dict[str, DataFrame], batch_id: int) -> None:
+        for table, rows in land_batch(batch, wh.raw, batch_id).items():
+            classified = classify(landed(wh.spark, wh.raw, [table], touched_polls(rows))[table], table)
             classified.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
                 f"{wh.path('classified')}/{table}/batch={batch_id}"
             )
-        batch.unpersist()
 
     run_stream(spark, arrivals, tables, wh.checkpoint, on_batch)
     return reduce(DataFrame.unionByName, [counts(current_classification(wh, t), t) for t in tables])

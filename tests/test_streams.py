@@ -16,6 +16,7 @@ from dbpulse.schemas import CAPTURE_TABLES, FILE_TABLES, INDEX_TABLES
 from dbpulse.sources.captures import load_captures
 from dbpulse.sources.ingest import ingest_capture_exports
 from dbpulse.streaming import jobs
+from dbpulse.streaming.arrivals import run_stream
 from rows import spark_rows
 
 
@@ -134,3 +135,17 @@ def test_an_export_in_many_files_is_one_batch(spark, source, tmp_path):
     polls.repartition(5).write.parquet(str(tmp_path / "arrivals/instance_polls/arrival=0"))
     jobs.stream_restart_events(spark, str(tmp_path / "arrivals"), str(tmp_path / "wh"))
     assert os.listdir(tmp_path / "wh/raw/instance_polls") == ["batch=0"]
+
+
+def test_a_batch_reads_only_the_columns_it_uses(spark, source, tmp_path):
+    arrivals, found = tmp_path / "arrivals", {}
+    for table in ("index_list", "instance_polls"):
+        spark.read.parquet(f"{source}/{table}.parquet").write.parquet(str(arrivals / table / "night 1 + [2]%20"))
+
+    def on_batch(batch, batch_id):
+        polls = batch["index_list"].select("server_id")
+        found.update(rows={table: rows.count() for table, rows in batch.items()}, plan=polls._jdf.queryExecution().executedPlan().toString())
+
+    run_stream(spark, str(arrivals), ("index_list", "instance_polls"), str(tmp_path / "checkpoint"), on_batch)
+    assert found["rows"] == {table: spark.read.parquet(f"{source}/{table}.parquet").count() for table in found["rows"]}
+    assert len(found["rows"]) == 2 and "ReadSchema: struct<server_id:string>" in found["plan"]
