@@ -68,3 +68,10 @@ def test_catalog_tables_move_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "object_id" in line]
     assert len(moved) == 6 and all("REPARTITION_BY_COL" in line for line in moved)
+
+
+@pytest.mark.parametrize("job", [usage_jobs.fleet_index_summary, usage_jobs.index_usage_by_database, usage_jobs.unused_index_space, index_jobs.unused_indexes], ids=lambda j: j.__name__)
+def test_history_that_is_read_often_is_built_once(spark, job):
+    """The report reads the finished history, not the catalog tables it was built from."""
+    files = job(spark, data_dir("sf0.001")).inputFiles()
+    assert any("/index-history-" in file for file in files) and not any("index_column_list" in file for file in files)
