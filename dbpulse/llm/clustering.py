@@ -142,8 +142,8 @@ def column_sharded_kmeans(vectors: DataFrame, start: np.ndarray, rounds: int) ->
         chosen = choices(centroids).select("chunk", shards, "clusters")
         sums = placed.join(chosen, ["chunk", "shard"]).coalesce(tasks).mapInArrow(lambda batches: cluster_sums(components, batches), MOVED)
         total = sums.select("shard", "cluster", "rows", F.posexplode("sums").alias("column", "value"))
-        # At most one row per centroid and column.
-        for shard, cluster, column, value, rows in total.groupBy("shard", "cluster", "column").agg(F.sum("value"), F.sum("rows")).toLocalIterator():
+        # At most one row per centroid and column, fetched in one job: an iterator would run one for every partition.
+        for shard, cluster, column, value, rows in total.groupBy("shard", "cluster", "column").agg(F.sum("value"), F.sum("rows")).collect():
             centroids[cluster, shard * SHARD_COLUMNS + column] = value // rows
     final = choices(centroids).join(cells.where("shard = 0").select("chunk", "ids"), "chunk")
     assigned = stored(final.mapInArrow(unpacked, "id bigint, cluster int, distance bigint"), "clusters")

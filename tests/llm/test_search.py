@@ -12,6 +12,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 
 from dbpulse.llm import clustering, ranked_search, vector_search
@@ -87,6 +88,24 @@ def test_clusters(spark, folder, rows, monkeypatch):
     assert sorted(map(tuple, clustering.embedding_clusters(spark, folder).collect())) == sorted(expected)
 
 
+def test_a_round_runs_as_many_jobs_on_many_partitions(spark):
+    vectors, jobs = spark.createDataFrame([(i, [i, -i]) for i in range(20)], "id bigint, vector array<bigint>"), []
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        for rounds in (0, 1):
+            spark.sparkContext.setJobGroup(f"rounds-{rounds}", "k-means")
+            clustering.column_sharded_kmeans(vectors, np.array([[0, 0], [9, -9]]), rounds)
+            jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"rounds-{rounds}")))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert 0 < jobs[1] - jobs[0] < 10
+
+
 def test_no_vectors(spark, tmp_path):
     spark.createDataFrame([(1, None, 0)], VECTORS).write.parquet(f"{tmp_path}/embeddings.parquet")
     assert clustering.embedding_clusters(spark, str(tmp_path)).count() == 0
