@@ -100,6 +100,19 @@ def test_one_database_then_all(spark, sf_small, duck_small, tmp_path):
     assert_same_rows(everything, duck_small, snapshot_sql.INDEX_HISTORY_SQL)
 
 
+def test_captures_of_an_index_stay_together_in_the_log(spark, sf_tiny, tmp_path):
+    """One file holds an index's captures of a week, and single days can still be read."""
+    wh = index_jobs.IndexWarehouse(spark, str(tmp_path))
+    wh.merge(load_captures(spark, sf_tiny))
+    log, week = wh.snapshot_log(), F.trunc(F.to_date("captured_at"), "week").alias("week")
+    found = log.select("index_key", week, F.input_file_name().alias("file")).groupBy("index_key", "week").agg(
+        F.count(F.lit(1)).alias("captures"), F.count_distinct("file").alias("files")
+    )
+    assert found.agg(F.max("captures") > 1, F.max("files")).first() == (True, 1)
+    days = [row.day for row in log.select(F.to_date("captured_at").alias("day")).distinct().orderBy("day").limit(3).collect()][1:]
+    assert spark_rows(wh.snapshot_log(days)) == spark_rows(log.where(F.to_date("captured_at").isin(days)))
+
+
 def test_unknown_database_gives_no_rows(spark, sf_small, tmp_path):
     none = index_jobs.collect_index_metrics_one_database(spark, sf_small, "no such database", str(tmp_path / "wh"))
     assert none.count() == 0
