@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dbpulse.operators import files, history, monitoring, usage
+from dbpulse.operators import files, history, monitoring, reports, usage
 from dbpulse.operators.snapshot import index_snapshot
 from dbpulse.plans import store
 from dbpulse.plans.stored_schemas import INDEX_SNAPSHOT_SCHEMA
@@ -55,7 +55,12 @@ EPOCH = ["server_id", "started_at"]
 FILE = ["server_id", "database_id", "file_id"]
 FILE_AT = ["server_id", "database_id", "file_id", "captured_at"]
 INDEX_ID = ["server_id", "database_id", "object_id", "index_id"]
-LOG_SCHEMA = T.StructType([*INDEX_SNAPSHOT_SCHEMA.fields, T.StructField(BATCH, T.LongType(), True)])
+BATCH_FIELD = T.StructField(BATCH, T.LongType(), True)
+LOG_SCHEMA = T.StructType([*INDEX_SNAPSHOT_SCHEMA.fields, BATCH_FIELD])
+# What usage deltas need of a snapshot: no scripts, sizes or keys.
+USAGE_SCHEMA = T.StructType([
+    *[INDEX_SNAPSHOT_SCHEMA[c] for c in (*INDEX_ID, "captured_at", "started_at", *reports.USER_COUNTERS)], BATCH_FIELD
+])
 
 
 class StreamWarehouse:
@@ -81,20 +86,23 @@ class StreamWarehouse:
         return found if found is not None else self.spark.createDataFrame([], schema)
 
 
-def _snapshot_touched(wh: StreamWarehouse, polls: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Recompute snapshot rows of the touched polls into the log.
+def _snapshot_touched(wh: StreamWarehouse, polls: DataFrame, batch_id: int, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Recompute snapshot rows of the touched polls into the log, with the columns of ``schema``.
 
     Returns the rows just written and the whole log. Arrivals only add to a
     poll, never remove from it, so a poll's rows from its latest batch are
     complete.
     """
     frames = landed(wh.spark, wh.raw, INDEX_TABLES, polls)
-    snap = index_snapshot(Captures(wh.spark, frames=frames)).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    snap = index_snapshot(Captures(wh.spark, frames=frames))
+    if schema != LOG_SCHEMA:
+        # Partition rows of an index are equal in these columns. Tables that give other columns are then not read.
+        snap = snap.select(*[c for c in schema.fieldNames() if c != BATCH]).distinct()
     path = f"{wh.path('index_snapshot_log')}/batch={batch_id}"
-    snap.write.mode("overwrite").parquet(path)
-    new_rows = wh.spark.read.schema(LOG_SCHEMA).option("basePath", wh.path("index_snapshot_log")).parquet(path)
-    log = store.read_batches(wh.spark, wh.path("index_snapshot_log"), LOG_SCHEMA)
-    return new_rows.select(*LOG_SCHEMA.fieldNames()), log
+    snap.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(path)
+    new_rows = wh.spark.read.schema(schema).option("basePath", wh.path("index_snapshot_log")).parquet(path)
+    log = store.read_batches(wh.spark, wh.path("index_snapshot_log"), schema)
+    return new_rows.select(*schema.fieldNames()), log
 
 
 def _refresh_history(wh: StreamWarehouse, new_rows: DataFrame, log: DataFrame, batch_id: int) -> None:
@@ -129,17 +137,20 @@ def _refresh_history(wh: StreamWarehouse, new_rows: DataFrame, log: DataFrame, b
 def _refresh_deltas(wh: StreamWarehouse, new_rows: DataFrame, log: DataFrame, batch_id: int) -> None:
     """Recompute the deltas of indexes the batch touched (a late capture changes its successor)."""
     indexes = new_rows.select(*INDEX_ID).distinct()
-    current = latest_per_poll(semi_null_safe(log, indexes, INDEX_ID), POLL)
-    fresh = usage.index_usage_deltas(current)
+    current = semi_null_safe(latest_per_poll(log, POLL), indexes, INDEX_ID)
+    # Dealt by index once, for both dropping copies and comparing captures.
+    fresh = usage.index_usage_deltas(current.repartition(*INDEX_ID))
     wh.replace_part("index_usage_deltas", indexes, INDEX_ID, fresh)
 
 
-def _index_stream(spark: SparkSession, arrivals: str, warehouse: str | None, name: str, refresh) -> StreamWarehouse:
+def _index_stream(
+    spark: SparkSession, arrivals: str, warehouse: str | None, name: str, refresh, schema: T.StructType = LOG_SCHEMA
+) -> StreamWarehouse:
     wh = StreamWarehouse(spark, warehouse, name)
 
     def on_batch(batch: dict[str, DataFrame], batch_id: int) -> None:
         polls = touched_polls(*land_batch(batch, wh.raw, batch_id).values()).persist()
-        new_rows, log = _snapshot_touched(wh, polls, batch_id)
+        new_rows, log = _snapshot_touched(wh, polls, batch_id, schema)
         refresh(wh, new_rows, log, batch_id)
         polls.unpersist()
 
@@ -155,7 +166,7 @@ def stream_index_history(spark: SparkSession, arrivals: str, warehouse: str | No
 
 def stream_index_usage_deltas(spark: SparkSession, arrivals: str, warehouse: str | None = None) -> DataFrame:
     """Per-capture read and update deltas kept current from arriving exports."""
-    wh = _index_stream(spark, arrivals, warehouse, "usage-delta-stream", _refresh_deltas)
+    wh = _index_stream(spark, arrivals, warehouse, "usage-delta-stream", _refresh_deltas, USAGE_SCHEMA)
     return store.read_latest(spark, wh.path("index_usage_deltas"))
 
 

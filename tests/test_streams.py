@@ -63,6 +63,14 @@ def test_usage_delta_stream_equals_batch(spark, source, tmp_path):
     assert spark_rows(got) == spark_rows(want, got.columns)
 
 
+def test_usage_delta_stream_logs_only_usage(spark, source, tmp_path):
+    stage(spark, source, str(tmp_path / "arrivals"), INDEX_TABLES, 2, upto=1)
+    jobs.stream_index_usage_deltas(spark, str(tmp_path / "arrivals"), str(tmp_path / "wh"))
+    log = spark.read.parquet(str(tmp_path / "wh/index_snapshot_log/batch=0"))
+    assert {"captured_at", "user_seeks"} < set(log.columns) and not {"create_statement", "index_size_mb", "index_key"} & set(log.columns)
+    assert log.count() == log.select(*jobs.INDEX_ID, "captured_at").distinct().count() > 0
+
+
 def test_file_streams_equal_batch(spark, source, tmp_path):
     arrivals = str(tmp_path / "arrivals")
     stage(spark, source, arrivals, FILE_TABLES, 3, upto=1)
