@@ -75,3 +75,13 @@ def test_history_that_is_read_often_is_built_once(spark, job):
     """The report reads the finished history, not the catalog tables it was built from."""
     files = job(spark, data_dir("sf0.001")).inputFiles()
     assert any("/index-history-" in file for file in files) and not any("index_column_list" in file for file in files)
+
+
+def test_captures_are_folded_before_they_are_sorted(spark):
+    """Sorting every capture with its scripts would need much memory or disk."""
+    from dbpulse.operators.history import fold_index_history
+    from dbpulse.plans.stored_schemas import INDEX_SNAPSHOT_SCHEMA
+
+    plan = _plan(fold_index_history(spark.createDataFrame([(None,) * len(INDEX_SNAPSHOT_SCHEMA)], INDEX_SNAPSHOT_SCHEMA)))
+    steps = [line for line in plan.splitlines() if "Aggregate(" in line or "Sort [" in line]
+    assert "HashAggregate(" in steps[-1]
