@@ -85,3 +85,15 @@ def test_captures_are_folded_before_they_are_sorted(spark):
     plan = _plan(fold_index_history(spark.createDataFrame([(None,) * len(INDEX_SNAPSHOT_SCHEMA)], INDEX_SNAPSHOT_SCHEMA)))
     steps = [line for line in plan.splitlines() if "Aggregate(" in line or "Sort [" in line]
     assert "HashAggregate(" in steps[-1]
+
+
+def test_index_rows_are_sorted_once(spark):
+    """Tables are joined last, so that rows sorted by index serve that join too."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(index_jobs.snapshot(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    first = next(line for line in plan.splitlines() if "SortMergeJoin" in line)
+    assert "object_id" in first and "index_id" not in first
