@@ -111,13 +111,17 @@ def covering_pairs(indexes: DataFrame) -> DataFrame:
     return narrow.join(wide, same & holds & other, "inner").select(*TABLE, "index_id", "covering_index_id")
 
 
+_INDEX_ID = ["server_id", "database_id", "object_id", "index_id"]
+
+
 def index_cleanup_plan(snapshot: DataFrame, index_column_list: DataFrame, min_captures: int = 7) -> DataFrame:
-    """Indexes that can be dropped together: unread ones, and those that a remaining index covers.
+    """Indexes that can be dropped together: unread ones, and those that a remaining index covers."""
+    return cleanup_plan_of(cleanup_candidates(snapshot, index_column_list, min_captures))
 
-    Whatever covers a covered index and is covered itself is covered by a third
-    that covers both, so every covered index has one that stays.
-    """
-    index = ["server_id", "database_id", "object_id", "index_id"]
+
+def cleanup_candidates(snapshot: DataFrame, index_column_list: DataFrame, min_captures: int = 7) -> DataFrame:
+    """Active nonclustered indexes at each database's latest capture, with their columns and lifetime use."""
+    index = _INDEX_ID
     life = index_usage_deltas(snapshot).groupBy(*index).agg(
         ((F.count(F.lit(1)) >= min_captures) & (F.max("reads") == 0)).alias("unread"), F.sum("update_delta").cast("bigint").alias("total_updates")
     )
@@ -126,19 +130,27 @@ def index_cleanup_plan(snapshot: DataFrame, index_column_list: DataFrame, min_ca
         F.collect_set(F.when(is_included | (F.col("key_ordinal") > 0), F.col("column_name"))).alias("columns"),
         F.collect_set(F.when(is_included, F.col("column_name"))).alias("included"),
     )
-    indexes = (
+    return (
         _active_trees(latest_indexes(snapshot)).where("index_type = 'NONCLUSTERED'")
         .join(key_column_arrays(index_column_list), INDEX)
         .join(columns, INDEX)
         .join(life, index)
     )
+
+
+def cleanup_plan_of(indexes: DataFrame) -> DataFrame:
+    """The cleanup plan of ``cleanup_candidates``, which it reads several times.
+
+    Whatever covers a covered index and is covered itself is covered by a third
+    that covers both, so every covered index has one that stays.
+    """
     pairs = covering_pairs(indexes)
     covered = pairs.select(*TABLE, "index_id").distinct()
     droppable = (F.col("is_unique") == F.lit(False)) & (F.col("is_unique_constraint") == F.lit(False)) & (F.col("is_primary_key") == F.lit(False))
     going = indexes.where(droppable).join(covered, [*TABLE, "index_id"], "left_semi").select(*TABLE, F.col("index_id").alias("covering_index_id"))
     kept = pairs.join(going, [*TABLE, "covering_index_id"], "left_anti").groupBy(*TABLE, "index_id").agg(F.min("covering_index_id").alias("_kept"))
     return indexes.where(droppable).join(kept, [*TABLE, "index_id"], "left").where(F.col("unread") | F.col("_kept").isNotNull()).select(
-        *index, "database_name", "schema_name", "table_name", "index_name",
+        *_INDEX_ID, "database_name", "schema_name", "table_name", "index_name",
         F.when(F.col("unread"), "unused").otherwise("covered").alias("reason"),
         F.when(~F.col("unread"), F.col("_kept")).alias("kept_index_id"),
         F.col("index_size_mb").alias("size_mb"), "total_updates", "drop_statement", "create_statement",

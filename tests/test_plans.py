@@ -97,3 +97,8 @@ def test_index_rows_are_sorted_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     first = next(line for line in plan.splitlines() if "SortMergeJoin" in line)
     assert "object_id" in first and "index_id" not in first
+
+
+def test_cleanup_candidates_are_built_once(spark):
+    files = usage_jobs.index_cleanup_plan(spark, data_dir("sf0.001")).inputFiles()
+    assert files and all("/cleanup-candidates-" in file for file in files)
